@@ -43,7 +43,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrank.workspace import Workspace
 
@@ -154,15 +153,23 @@ def rank_runs(
     jobs: list[RankJob],
     hot_source_edges: int = 100_000,
     keep_trace: bool = False,
+    checkpoint_every: int = 1,
 ) -> RankResult:
     """Rank every job in one shared loop and return ``(run, page, rank, prev)``.
 
+    Each step's rank vector is written out (``checkpoint_every`` > 1 chains
+    that many steps into one job instead); per-step statistics come back
+    through observations of the job that computes them.  A run that stops inside such a chunk is
+    recomputed from the chunk's first table for exactly its step count.
+
     ``prev`` is each page's rank one step before the final one (null when no
     step ran).  Raises :class:`ConvergenceError` when a stopping rule is not
     met within ``max_iterations`` steps.
     """
     if not jobs:
         raise ValueError("no ranking runs given")
+    if checkpoint_every < 1:
+        raise ValueError("checkpoint_every must be at least 1")
     if hot_source_edges < 1:
         raise ValueError("hot_source_edges must be at least 1")
     keys = [j.key for j in jobs]
@@ -288,8 +295,8 @@ def rank_runs(
         for j in jobs
     }
 
-    def write_observed(state: DataFrame, name: str, step: int, run_keys: list[int]) -> dict[int, StepStats]:
-        """Write one rank vector and collect its per-run statistics in the same job."""
+    def observed(state: DataFrame, step: int, run_keys: list[int]) -> tuple[DataFrame, Observation]:
+        """Attach per-run statistics of one rank vector, gathered by whichever job computes it."""
         delta = F.abs(F.col("r") - F.col("prev"))
         metrics = []
         for n, key in enumerate(run_keys):
@@ -306,7 +313,9 @@ def rank_runs(
                 F.count_if(mine & (F.col("nsalt") > 0) & (F.col("d") > F.lit(ft if ft is not None else float("inf")))).alias(f"live_{n}"),
             ]
         observation = Observation(f"linkrank-{uuid.uuid4().hex}")
-        state.observe(observation, *metrics).write.parquet(ws.path(name))
+        return state.observe(observation, *metrics), observation
+
+    def stats_from(observation: Observation, step: int, run_keys: list[int]) -> dict[int, StepStats]:
         got = observation.get
         out = {}
         for n, key in enumerate(run_keys):
@@ -317,10 +326,46 @@ def rank_runs(
                 )
         return out
 
-    finished_at: dict[int, int] = {}
-    final_stats: dict[int, StepStats | None] = {}
-    trace: dict[int, list[StepStats]] = {j.key: [] for j in jobs}
-    active = list(keys)
+    def advance(state: DataFrame, run_keys: list[int]) -> DataFrame:
+        """One step for the given runs, as a lazy plan that reads ``state`` once.
+
+        Every page row is exploded into a carry row (salt -1, matching no edge)
+        and, if it sends rank, one row per salt bucket of its edges.  A left
+        outer hash join, built on these rows and streaming the bucketed edges,
+        keeps the carry rows and turns sender rows into contributions.
+        """
+        p = F.broadcast(params_all.where(F.col("run").isin(run_keys)))
+        mine = state.where(F.col("run").isin(run_keys)).join(p.select("run", "c", "ft"), "run")
+        sends = (F.col("nsalt") > 0) & ((F.col("c") == 0) | (F.col("d") > F.col("ft")))
+        rows = mine.select(
+            "run",
+            F.col("id").alias("src_id"),
+            "r",
+            "nsalt",
+            F.when(F.col("c") == 0, F.col("r")).otherwise(F.col("d")).alias("x"),
+            F.explode(F.sequence(F.lit(-1), F.when(sends, F.col("nsalt") - 1).otherwise(F.lit(-1)))).alias("salt"),
+        )
+        carry = F.col("salt") == -1
+        joined = rows.hint("shuffle_hash").join(edges, ["src_id", "salt"], "left")
+        summed = (
+            joined.select(
+                "run",
+                F.when(carry, F.col("src_id")).otherwise(F.col("dst_id")).alias("id"),
+                F.when(carry, F.lit(0.0)).otherwise(F.col("x") * F.col("w")).alias("m"),
+                F.when(carry, F.col("r")).alias("prev"),
+                F.when(carry, F.col("nsalt")).alias("nsalt"),
+            )
+            .groupBy("run", "id")
+            .agg(F.sum("m").alias("m"), F.max("prev").alias("prev"), F.max("nsalt").alias("nsalt"))
+        )
+        return summed.join(p.select("run", "b", "c"), "run").select(
+            "run",
+            "id",
+            (F.col("b") + F.col("c") * F.col("prev") + F.lit(DAMPING) * F.col("m")).alias("r"),
+            "prev",
+            (F.lit(DAMPING) * F.col("m")).alias("d"),
+            "nsalt",
+        )
 
     def done(key: int, s: StepStats | None, step: int) -> bool:
         st = settings[key]
@@ -344,75 +389,89 @@ def rank_runs(
         bound = s.l1_delta * DAMPING / (1 - DAMPING)
         return bound <= 0.25 * st.accuracy * floor
 
-    def finish(stats: dict[int, StepStats], step: int) -> None:
-        for key in list(active):
-            s = stats.get(key)
-            if keep_trace and s is not None and step > 0:
-                trace[key].append(s)
-            if done(key, s, step):
-                finished_at[key] = step
-                final_stats[key] = s
-                active.remove(key)
-            elif step >= settings[key].max_iterations:
-                raise ConvergenceError(f"run {key}: no convergence after {settings[key].max_iterations} steps")
+    def chain(base: DataFrame, first_step: int, count: int, run_keys: list[int], name: str) -> list[dict[int, StepStats]]:
+        """Run ``count`` steps from ``base`` in one job and write the last rank vector."""
+        frame, observations = base, []
+        for i in range(count):
+            frame, obs = observed(advance(frame, run_keys), first_step + i, run_keys)
+            observations.append(obs)
+        frame.write.parquet(ws.path(name))
+        return [stats_from(obs, first_step + i, run_keys) for i, obs in enumerate(observations)]
 
-    step = 0
-    finish(write_observed(state0, "state-0", 0, active), 0)
-    current = spark.read.parquet(ws.path("state-0"))
+    finished_at: dict[int, int] = {}
+    final_table: dict[int, str] = {}
+    final_stats: dict[int, StepStats | None] = {}
+    trace: dict[int, list[StepStats]] = {j.key: [] for j in jobs}
+    active = list(keys)
+
+    first, obs0 = observed(state0, 0, active)
+    first.write.parquet(ws.path("state-0"))
+    stats0 = stats_from(obs0, 0, active)
+    for key in list(active):
+        if done(key, stats0.get(key), 0):
+            finished_at[key], final_table[key], final_stats[key] = 0, "state-0", stats0.get(key)
+            active.remove(key)
 
+    step = 0
+    base_name = "state-0"
     while active:
-        step += 1
         started = time.monotonic()
-        p = F.broadcast(params_all.where(F.col("run").isin(active)))
-        state = current.where(F.col("run").isin(active))
-        with_p = state.join(p.select("run", "c", "ft"), "run")
-        senders = with_p.where(
-            (F.col("nsalt") > 0) & ((F.col("c") == 0) | (F.col("d") > F.col("ft")))
-        ).select(
-            "run",
-            F.col("id").alias("src_id"),
-            F.when(F.col("c") == 0, F.col("r")).otherwise(F.col("d")).alias("x"),
-            F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
-        )
-        contributions = edges.join(senders.hint("shuffle_hash"), ["src_id", "salt"]).select(
-            "run", F.col("dst_id").alias("id"), (F.col("x") * F.col("w")).alias("m"),
-            F.lit(None).cast("double").alias("prev"), F.lit(None).cast("int").alias("nsalt"),
-        )
-        carried = state.select("run", "id", F.lit(0.0).alias("m"), F.col("r").alias("prev"), "nsalt")
-        summed = (
-            carried.unionByName(contributions)
-            .groupBy("run", "id")
-            .agg(F.sum("m").alias("m"), F.max("prev").alias("prev"), F.max("nsalt").alias("nsalt"))
-        )
-        nxt = summed.join(p.select("run", "b", "c"), "run").select(
-            "run",
-            "id",
-            (F.col("b") + F.col("c") * F.col("prev") + F.lit(DAMPING) * F.col("m")).alias("r"),
-            "prev",
-            (F.lit(DAMPING) * F.col("m")).alias("d"),
-            "nsalt",
-        )
+        count = checkpoint_every
+        for key in active:
+            st = settings[key]
+            limit = st.iterations if st.mode == "fixed" else st.max_iterations
+            count = min(count, limit - step)
+        count = max(count, 1)
         running = list(active)
-        stats = write_observed(nxt, f"state-{step}", step, running)
-        current = spark.read.parquet(ws.path(f"state-{step}"))
-        finish(stats, step)
-        previous = step - 1
-        if previous not in finished_at.values():
-            ws.remove(f"state-{previous}")
-        log.info("step %d: %.2fs for %d runs", step, time.monotonic() - started, len(running))
+        name = f"state-{step + count}"
+        base = spark.read.parquet(ws.path(base_name))
+        per_step = chain(base, step + 1, count, running, name)
+        reruns: dict[int, list[int]] = {}
+        for i, stats in enumerate(per_step):
+            at = step + 1 + i
+            for key in running:
+                if key not in active:
+                    continue
+                s = stats.get(key)
+                if keep_trace and s is not None:
+                    trace[key].append(s)
+                if done(key, s, at):
+                    active.remove(key)
+                    finished_at[key], final_stats[key] = at, s
+                    last_step = at == step + count
+                    # A spreading run stops changing once nothing is passed on.
+                    stays = spread_tol[key] is not None
+                    if last_step or stays:
+                        final_table[key] = name
+                    else:
+                        reruns.setdefault(at, []).append(key)
+                elif at >= settings[key].max_iterations:
+                    raise ConvergenceError(f"run {key}: no convergence after {settings[key].max_iterations} steps")
+        for at, run_keys in sorted(reruns.items()):
+            rerun_name = f"state-{at}-final-{len(final_table)}"
+            chain(base, step + 1, at - step, run_keys, rerun_name)
+            for key in run_keys:
+                final_table[key] = rerun_name
+        if base_name not in final_table.values():
+            ws.remove(base_name)
+        log.info("steps %d-%d: %.2fs for %d runs", step + 1, step + count, time.monotonic() - started, len(running))
+        step += count
+        base_name = name
 
     ws.release_tables()
     for scratch in ("edges", "links", "ids"):
         ws.remove(scratch)
+    if base_name not in final_table.values() and base_name != "state-0":
+        ws.remove(base_name)
 
-    # Final ranks: each run from the step it stopped at, rescaled where needed.
+    # Final ranks: each run from the table holding its last step, rescaled where needed.
     finals = None
-    for s_step in sorted(set(finished_at.values())):
-        runs_here = [k for k, v in finished_at.items() if v == s_step]
-        part = ws.spark.read.parquet(ws.path(f"state-{s_step}")).where(F.col("run").isin(runs_here))
+    for table_name in sorted(set(final_table.values())):
+        runs_here = [k for k, v in final_table.items() if v == table_name]
+        part = spark.read.parquet(ws.path(table_name)).where(F.col("run").isin(runs_here))
         finals = part if finals is None else finals.unionByName(part)
     factors = []
-    for key, s_step in finished_at.items():
+    for key in finished_at:
         factor = 1.0
         if settings[key].family == "normalized":
             last = final_stats.get(key)
@@ -446,14 +505,7 @@ def rank_one(
     settings: RankRun,
     hot_source_edges: int = 100_000,
     keep_trace: bool = False,
+    checkpoint_every: int = 1,
 ) -> RankResult:
     """Rank a single run; ``ranks`` has run key 0."""
-    return rank_runs(spark, [RankJob(0, triples, predicate, settings)], hot_source_edges, keep_trace)
-
-
-def ranks_of(result: RankResult, with_prev: bool = False) -> DataFrame:
-    cols = ["page", "rank"] + (["prev"] if with_prev else [])
-    return result.ranks.select(*cols)
-
-
-RANK_SCHEMA = T.StructType([T.StructField("page", T.StringType()), T.StructField("rank", T.DoubleType())])
+    return rank_runs(spark, [RankJob(0, triples, predicate, settings)], hot_source_edges, keep_trace, checkpoint_every)
