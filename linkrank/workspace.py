@@ -8,13 +8,20 @@ removes folders it created itself during the same run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, or fail if none is set."""
+    """Return the shared checkpoint folder of the session.
+
+    The folder comes from ``spark.checkpoint.dir``.  Only when it is unset and
+    Spark runs in local mode, where every executor shares one file system, a
+    fresh temporary folder is taken instead; on a cluster the setting is
+    required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -23,6 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "linkrank needs a shared folder for intermediate tables: set spark.checkpoint.dir"
     )
