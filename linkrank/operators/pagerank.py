@@ -53,7 +53,7 @@ CLASSIC_TELEPORT = 1 - DAMPING  # 0.15000000000000002 in doubles
 NORMALIZED_TELEPORT = 0.15
 
 FAMILIES = ("classic", "normalized")
-MODES = ("fixed", "tolerance", "fixed_point", "reference_stop")
+MODES = ("fixed", "tolerance", "fixed_point", "first_page")
 
 
 class ConvergenceError(RuntimeError):
@@ -71,7 +71,7 @@ class RankRun:
         ``tolerance`` until none is left;
       * ``fixed_point``: steps until every rank is within ``accuracy`` (relative)
         of the recurrence's limit, using the L1 contraction bound;
-      * ``reference_stop`` (classic): stops at the first step where the first
+      * ``first_page`` (classic): stops at the first step where the first
         page in id order moved less than ``tolerance``.
     """
 
@@ -92,11 +92,11 @@ class RankRun:
             low = 0 if self.family == "classic" else 1
             if self.iterations is None or self.iterations < low:
                 raise ValueError(f"{self.family} fixed ranking needs at least {low} steps")
-        if self.mode in ("tolerance", "reference_stop"):
+        if self.mode in ("tolerance", "first_page"):
             if self.tolerance is None or not self.tolerance > 0 or math.isnan(self.tolerance):
                 raise ValueError("tolerance must be above 0")
-        if self.mode == "reference_stop" and self.family != "classic":
-            raise ValueError("reference_stop is a classic stopping rule")
+        if self.mode == "first_page" and self.family != "classic":
+            raise ValueError("first_page is a classic stopping rule")
         if self.mode == "fixed_point" and not self.accuracy > 0:
             raise ValueError("accuracy must be above 0")
         if self.scale_teleport and self.family != "classic":
@@ -379,7 +379,7 @@ def rank_runs(
             return False
         if st.mode == "tolerance":
             return s.max_delta < st.tolerance
-        if st.mode == "reference_stop":
+        if st.mode == "first_page":
             return s.first_delta < st.tolerance
         # fixed_point: ||r_k - r*||_1 <= 0.85 / 0.15 * ||r_k - r_{k-1}||_1, and every
         # rank is at least the teleport term, so this bounds the relative error.

@@ -1,7 +1,7 @@
 """Jobs over the triple store export, each a function of ``(spark, tables_dir)``.
 
 The store's link graph is chosen by ``STORE_LINK``.  Ranking settings follow
-the original programs: damping 0.85, ten steps or tolerance 0.01, teleport
+the classic programs: damping 0.85, ten steps or tolerance 0.01, teleport
 term not scaled unless the job says so.
 """
 
@@ -26,7 +26,7 @@ NORMALIZED_10 = RankRun("normalized", "fixed", iterations=10)
 NORMALIZED_TOL = RankRun("normalized", "tolerance", iterations=None, tolerance=0.01, max_iterations=100_000)
 CLASSIC_LIMIT = RankRun("classic", "fixed_point", iterations=None, accuracy=1e-6, max_iterations=100_000)
 NORMALIZED_LIMIT = RankRun("normalized", "fixed_point", iterations=None, accuracy=1e-6, max_iterations=100_000)
-CLASSIC_FIRST_PAGE_STOP = RankRun("classic", "reference_stop", iterations=None, tolerance=0.01)
+CLASSIC_FIRST_PAGE_STOP = RankRun("classic", "first_page", iterations=None, tolerance=0.01)
 
 
 def _ranks(spark: SparkSession, tables_dir: str, settings: RankRun, with_prev: bool = False) -> DataFrame:
@@ -77,10 +77,10 @@ def pagerank_normalized_fixed_point(spark: SparkSession, tables_dir: str) -> Dat
     return _ranks(spark, tables_dir, NORMALIZED_LIMIT)
 
 
-def pagerank_converged_reference_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pagerank_converged_first_page_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classic ranks stopped when the first page in id order moves less than 0.01.
 
-    This is the stopping rule the original tool applies in effect: it compares
+    This is the stopping rule of the classic tolerance program in effect: it compares
     pages in collection order and stops as soon as the first one passes.
     """
     return _ranks(spark, tables_dir, CLASSIC_FIRST_PAGE_STOP)
