@@ -44,6 +44,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.local import small_table
 from linkrank.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,8 @@ CLASSIC_TELEPORT = 1 - DAMPING  # 0.15000000000000002 in doubles
 NORMALIZED_TELEPORT = 0.15
 
 FAMILIES = ("classic", "normalized")
+# Columns of a rank vector table written after each step.
+STATE_SCHEMA = "run bigint, id bigint, r double, prev double, d double, nsalt int"
 MODES = ("fixed", "tolerance", "fixed_point", "first_page")
 
 
@@ -200,9 +203,7 @@ def rank_runs(
         gkey = (sources[(id(j.triples), j.predicate)], j.settings.family)
         graphs.setdefault(gkey, len(graphs))
     graph_rows = [(g, s, fam == "classic") for (s, fam), g in graphs.items()]
-    graph_map = F.broadcast(
-        spark.createDataFrame(graph_rows, "graph int, source int, classic boolean")
-    )
+    graph_map = F.broadcast(small_table(spark, graph_rows, "graph int, source int, classic boolean"))
 
     pairs = groups.where(F.col("o").isNotNull())
     by_graph = groups.join(graph_map, "source")
@@ -284,7 +285,7 @@ def rank_runs(
             )
         )
     params_schema = "run bigint, graph int, b double, c double, ft double, t double, r0 double, d0 double"
-    params_all = spark.createDataFrame(param_rows, params_schema)
+    params_all = small_table(spark, param_rows, params_schema)
 
     state0 = vertices.join(F.broadcast(params_all), "graph").select(
         "run", "id", F.col("r0").alias("r"), F.lit(None).cast("double").alias("prev"), F.col("d0").alias("d"), "nsalt"
@@ -295,25 +296,30 @@ def rank_runs(
         for j in jobs
     }
 
+    metric_cache: dict[tuple[int, ...], list] = {}
+
     def observed(state: DataFrame, step: int, run_keys: list[int]) -> tuple[DataFrame, Observation]:
         """Attach per-run statistics of one rank vector, gathered by whichever job computes it."""
-        delta = F.abs(F.col("r") - F.col("prev"))
-        metrics = []
-        for n, key in enumerate(run_keys):
-            mine = F.col("run") == F.lit(key)
-            t = settings[key].tolerance
-            ft = spread_tol[key]
-            metrics += [
-                F.max(F.when(mine, delta)).alias(f"max_{n}"),
-                F.sum(F.when(mine, delta)).alias(f"l1_{n}"),
-                F.sum(F.when(mine, F.col("r"))).alias(f"sum_{n}"),
-                F.count_if(mine).alias(f"pages_{n}"),
-                F.count_if(mine & (delta >= F.lit(t if t is not None else float("inf")))).alias(f"moved_{n}"),
-                F.min_by(F.when(mine, delta), F.when(mine, F.col("id"))).alias(f"first_{n}"),
-                F.count_if(mine & (F.col("nsalt") > 0) & (F.col("d") > F.lit(ft if ft is not None else float("inf")))).alias(f"live_{n}"),
-            ]
+        cached = tuple(run_keys)
+        if cached not in metric_cache:
+            delta = F.abs(F.col("r") - F.col("prev"))
+            metrics = []
+            for n, key in enumerate(run_keys):
+                mine = F.col("run") == F.lit(key)
+                t = settings[key].tolerance
+                ft = spread_tol[key]
+                metrics += [
+                    F.max(F.when(mine, delta)).alias(f"max_{n}"),
+                    F.sum(F.when(mine, delta)).alias(f"l1_{n}"),
+                    F.sum(F.when(mine, F.col("r"))).alias(f"sum_{n}"),
+                    F.count_if(mine).alias(f"pages_{n}"),
+                    F.count_if(mine & (delta >= F.lit(t if t is not None else float("inf")))).alias(f"moved_{n}"),
+                    F.min_by(F.when(mine, delta), F.when(mine, F.col("id"))).alias(f"first_{n}"),
+                    F.count_if(mine & (F.col("nsalt") > 0) & (F.col("d") > F.lit(ft if ft is not None else float("inf")))).alias(f"live_{n}"),
+                ]
+            metric_cache[cached] = metrics
         observation = Observation(f"linkrank-{uuid.uuid4().hex}")
-        return state.observe(observation, *metrics), observation
+        return state.observe(observation, *metric_cache[cached]), observation
 
     def stats_from(observation: Observation, step: int, run_keys: list[int]) -> dict[int, StepStats]:
         got = observation.get
@@ -326,6 +332,46 @@ def rank_runs(
                 )
         return out
 
+    step_cache: dict[tuple[int, ...], dict] = {}
+
+    def step_parts(run_keys: list[int]) -> dict:
+        """Parameter tables and column expressions of a step, built once per set of runs."""
+        cached = tuple(run_keys)
+        if cached not in step_cache:
+            p = F.broadcast(params_all.where(F.col("run").isin(run_keys)))
+            sends = (F.col("nsalt") > 0) & ((F.col("c") == 0) | (F.col("d") > F.col("ft")))
+            carry = F.col("salt") == -1
+            step_cache[cached] = {
+                "keep": F.col("run").isin(run_keys),
+                "p_send": p.select("run", "c", "ft"),
+                "p_update": p.select("run", "b", "c"),
+                "rows": [
+                    "run",
+                    F.col("id").alias("src_id"),
+                    "r",
+                    "nsalt",
+                    F.when(F.col("c") == 0, F.col("r")).otherwise(F.col("d")).alias("x"),
+                    F.explode(F.sequence(F.lit(-1), F.when(sends, F.col("nsalt") - 1).otherwise(F.lit(-1)))).alias("salt"),
+                ],
+                "contrib": [
+                    "run",
+                    F.when(carry, F.col("src_id")).otherwise(F.col("dst_id")).alias("id"),
+                    F.when(carry, F.lit(0.0)).otherwise(F.col("x") * F.col("w")).alias("m"),
+                    F.when(carry, F.col("r")).alias("prev"),
+                    F.when(carry, F.col("nsalt")).alias("nsalt"),
+                ],
+                "sums": [F.sum("m").alias("m"), F.max("prev").alias("prev"), F.max("nsalt").alias("nsalt")],
+                "update": [
+                    "run",
+                    "id",
+                    (F.col("b") + F.col("c") * F.col("prev") + F.lit(DAMPING) * F.col("m")).alias("r"),
+                    "prev",
+                    (F.lit(DAMPING) * F.col("m")).alias("d"),
+                    "nsalt",
+                ],
+            }
+        return step_cache[cached]
+
     def advance(state: DataFrame, run_keys: list[int]) -> DataFrame:
         """One step for the given runs, as a lazy plan that reads ``state`` once.
 
@@ -334,38 +380,11 @@ def rank_runs(
         outer hash join, built on these rows and streaming the bucketed edges,
         keeps the carry rows and turns sender rows into contributions.
         """
-        p = F.broadcast(params_all.where(F.col("run").isin(run_keys)))
-        mine = state.where(F.col("run").isin(run_keys)).join(p.select("run", "c", "ft"), "run")
-        sends = (F.col("nsalt") > 0) & ((F.col("c") == 0) | (F.col("d") > F.col("ft")))
-        rows = mine.select(
-            "run",
-            F.col("id").alias("src_id"),
-            "r",
-            "nsalt",
-            F.when(F.col("c") == 0, F.col("r")).otherwise(F.col("d")).alias("x"),
-            F.explode(F.sequence(F.lit(-1), F.when(sends, F.col("nsalt") - 1).otherwise(F.lit(-1)))).alias("salt"),
-        )
-        carry = F.col("salt") == -1
+        parts = step_parts(run_keys)
+        rows = state.where(parts["keep"]).join(parts["p_send"], "run").select(*parts["rows"])
         joined = rows.hint("shuffle_hash").join(edges, ["src_id", "salt"], "left")
-        summed = (
-            joined.select(
-                "run",
-                F.when(carry, F.col("src_id")).otherwise(F.col("dst_id")).alias("id"),
-                F.when(carry, F.lit(0.0)).otherwise(F.col("x") * F.col("w")).alias("m"),
-                F.when(carry, F.col("r")).alias("prev"),
-                F.when(carry, F.col("nsalt")).alias("nsalt"),
-            )
-            .groupBy("run", "id")
-            .agg(F.sum("m").alias("m"), F.max("prev").alias("prev"), F.max("nsalt").alias("nsalt"))
-        )
-        return summed.join(p.select("run", "b", "c"), "run").select(
-            "run",
-            "id",
-            (F.col("b") + F.col("c") * F.col("prev") + F.lit(DAMPING) * F.col("m")).alias("r"),
-            "prev",
-            (F.lit(DAMPING) * F.col("m")).alias("d"),
-            "nsalt",
-        )
+        summed = joined.select(*parts["contrib"]).groupBy("run", "id").agg(*parts["sums"])
+        return summed.join(parts["p_update"], "run").select(*parts["update"])
 
     def done(key: int, s: StepStats | None, step: int) -> bool:
         st = settings[key]
@@ -424,7 +443,7 @@ def rank_runs(
         count = max(count, 1)
         running = list(active)
         name = f"state-{step + count}"
-        base = spark.read.parquet(ws.path(base_name))
+        base = spark.read.schema(STATE_SCHEMA).parquet(ws.path(base_name))
         per_step = chain(base, step + 1, count, running, name)
         reruns: dict[int, list[int]] = {}
         for i, stats in enumerate(per_step):
@@ -468,7 +487,7 @@ def rank_runs(
     finals = None
     for table_name in sorted(set(final_table.values())):
         runs_here = [k for k, v in final_table.items() if v == table_name]
-        part = spark.read.parquet(ws.path(table_name)).where(F.col("run").isin(runs_here))
+        part = spark.read.schema(STATE_SCHEMA).parquet(ws.path(table_name)).where(F.col("run").isin(runs_here))
         finals = part if finals is None else finals.unionByName(part)
     factors = []
     for key in finished_at:
@@ -478,7 +497,7 @@ def rank_runs(
             if last is not None and last.rank_sum:
                 factor = last.pages / last.rank_sum
         factors.append((key, settings[key].family == "normalized", factor))
-    factor_df = F.broadcast(spark.createDataFrame(factors, "run bigint, rescale boolean, factor double"))
+    factor_df = F.broadcast(small_table(spark, factors, "run bigint, rescale boolean, factor double"))
     labelled = (
         finals.join(vertices.select("id", "page"), "id")
         .join(factor_df, "run")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.local import small_table
 from linkrank.functions.terms import CLASSIC_RANK_PREDICATE, NORMALIZED_RANK_PREDICATE, term_number
 from linkrank.operators import graph as G
 from linkrank.operators import results as R
@@ -90,7 +91,7 @@ def convergence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step of the classic run to tolerance 0.01: largest change, rank sum, pages moved."""
     result = rank_one(spark, store_triples(spark, tables_dir), STORE_LINK, CLASSIC_TOL, keep_trace=True)
     rows = [(s.step, s.max_delta, s.rank_sum, s.moved) for s in result.trace.get(0, [])]
-    return spark.createDataFrame(rows, "step int, max_delta double, rank_sum double, moved bigint")
+    return small_table(spark, rows, "step int, max_delta double, rank_sum double, moved bigint")
 
 
 def rank_family_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ blank nodes right before the final dot parse correctly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +91,21 @@ def read_ntriples(spark: SparkSession, path: str, on_error: str = "fail") -> Dat
     return parse_ntriples(lines, on_error=on_error).select("s", "p", "o")
 
 
-def ntriples_text(triples: DataFrame) -> DataFrame:
-    """One N-Triples line ``s p o .`` per row, in column ``value``."""
-    return triples.select(F.concat_ws(" ", "s", "p", "o", F.lit(".")).alias("value"))
+def ntriples_text(triples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One N-Triples line ``s p o .`` per row, in column ``value``, after the ``keep`` columns."""
+    return triples.select(*keep, F.concat_ws(" ", "s", "p", "o", F.lit(".")).alias("value"))
 
 
-def write_ntriples(triples: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_ntriples(
+    triples: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> None:
     """Write ``(s, p, o)`` rows as UTF-8 N-Triples text files into folder ``path``.
 
     ``mode`` is Spark's save mode; the default refuses to touch an existing folder.
+    With ``partition_by``, each value of those columns gets its own
+    ``column=value`` sub-folder, all written by one job.
     """
-    ntriples_text(triples).write.mode(mode).option("lineSep", "\n").text(path)
+    writer = ntriples_text(triples, partition_by).write.mode(mode).option("lineSep", "\n")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.text(path)
