@@ -138,6 +138,7 @@ class RankResult:
     steps: dict[int, int]
     trace: dict[int, list[StepStats]] = field(default_factory=dict)
     page_counts: dict[int, int] = field(default_factory=dict)
+    link_stats: dict[int, dict[str, int]] = field(default_factory=dict)
 
 
 def _link_groups(triples: DataFrame, predicate: str, source: int) -> DataFrame:
@@ -157,6 +158,7 @@ def rank_runs(
     hot_source_edges: int = 100_000,
     keep_trace: bool = False,
     checkpoint_every: int = 1,
+    link_stats: bool = False,
 ) -> RankResult:
     """Rank every job in one shared loop and return ``(run, page, rank, prev)``.
 
@@ -165,6 +167,11 @@ def rank_runs(
     through observations of the job that computes them.  A run that stops inside such a chunk is
     recomputed from the chunk's first table for exactly its step count.
 
+    With ``link_stats``, each run's ``subjects`` (distinct subjects of its
+    triples) and ``link_triples`` (triples with its link predicate) are counted
+    from the grouped link table the loop writes anyway, so the triples are not
+    read a second time.
+
     ``prev`` is each page's rank one step before the final one (null when no
     step ran).  Raises :class:`ConvergenceError` when a stopping rule is not
     met within ``max_iterations`` steps.
@@ -196,6 +203,14 @@ def rank_runs(
     for frame in source_frames[1:]:
         groups = groups.unionByName(frame)
     groups = ws.parquet(groups, "links")
+    source_stats: dict[int, dict[str, int]] = {}
+    if link_stats:
+        # One row per link source (a triple table and predicate), a handful per call.
+        for row in groups.groupBy("source").agg(
+            F.count_distinct("s").alias("subjects"),
+            F.coalesce(F.sum(F.when(F.col("o").isNotNull(), F.col("copies"))), F.lit(0)).alias("link_triples"),
+        ).collect():
+            source_stats[row["source"]] = {"subjects": row["subjects"], "link_triples": row["link_triples"]}
 
     # Graphs: one per (source, family).
     graphs: dict[tuple[int, str], int] = {}
@@ -514,6 +529,12 @@ def rank_runs(
         steps=dict(finished_at),
         trace=trace if keep_trace else {},
         page_counts={k: page_counts.get(run_graph[k], 0) for k in keys},
+        link_stats={
+            j.key: source_stats.get(sources[(id(j.triples), j.predicate)], {"subjects": 0, "link_triples": 0})
+            for j in jobs
+        }
+        if link_stats
+        else {},
     )
 
 

@@ -59,3 +59,23 @@ def test_execute_runs_reports_and_writes(spark, scratch):
             assert abs(written[run_id][page] - rank) <= 1e-9 * max(1.0, rank)
     predicates = {r.p for r in read_ntriples(spark, f"{scratch}/out/shared").collect()}
     assert predicates == {"<http://property/pageRank>", "<http://property/graphXPageRank>"}
+
+
+def test_dataset_job_counts_match_graph_counts(spark):
+    from linkrank.operators.graph import graph_counts
+    from linkrank.operators.pagerank import RankRun
+    from linkrank.plans.dumps import rank_dataset
+
+    triples = spark.createDataFrame(ROWS, "s string, p string, o string")
+    report = rank_dataset(
+        spark,
+        triples,
+        LINK,
+        RankRun("classic", "fixed", iterations=2),
+        RankRun("normalized", "fixed", iterations=2),
+        k=3,
+    )
+    direct = graph_counts(triples, LINK).collect()[0]
+    assert report.counts == {n: direct[n] for n in ("pages", "subjects", "link_triples")}
+    assert report.steps == {"classic": 2, "normalized": 2}
+    assert report.top.count() == 6
