@@ -37,10 +37,17 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     per line: its rewrite of the line carries all three terms.
     """
     v = F.col(value)
-    staged = lines.withColumn("_packed", F.regexp_replace(v, TRIPLE_LINE, _PACKED))
+    # Both patterns run inside one generator, which Catalyst neither pushes
+    # filters below nor merges projections across, so each runs once per line
+    # however often ``kind`` and the terms are used later.
+    once = F.struct(
+        F.regexp_replace(v, TRIPLE_LINE, _PACKED).alias("_packed"),
+        v.rlike(IGNORED_LINE).alias("_ignored"),
+    )
+    staged = lines.select(*lines.columns, F.inline(F.array(once)))
     packed = F.col("_packed")
     matched = packed.startswith(_MARK) & ~v.startswith(_MARK)
-    kind = F.when(v.rlike(IGNORED_LINE), F.lit(IGNORED)).when(matched, F.lit(VALID)).otherwise(F.lit(MALFORMED))
+    kind = F.when(F.col("_ignored"), F.lit(IGNORED)).when(matched, F.lit(VALID)).otherwise(F.lit(MALFORMED))
     body = F.substring(packed, 2, 1 << 30)
     s = F.substring_index(body, " ", 1)
     p = F.substring_index(F.substring_index(body, " ", 2), " ", -1)
