@@ -225,19 +225,19 @@ def rank_runs(
     page_rows = by_graph.where(F.col("classic") | F.col("o").isNotNull()).select("graph", F.col("s").alias("page")).union(
         by_graph.where(F.col("o").isNotNull()).select("graph", F.col("o").alias("page"))
     )
-    ids = ws.parquet(
-        page_rows.distinct().withColumn("id", F.monotonically_increasing_id()), "ids"
-    )
-
     out_stats = pairs.groupBy("source", "s").agg(
         F.count(F.lit(1)).alias("npairs"), F.sum("copies").alias("nrows")
     )
+    # Ids are fixed by this one write; the page count of every graph comes back
+    # through an observation of the same job.
+    counted = Observation(f"linkrank-pages-{uuid.uuid4().hex}")
     vertices = ws.parquet(
-        ids.join(graph_map, "graph")
+        page_rows.distinct()
+        .join(graph_map, "graph")
         .join(out_stats.withColumnRenamed("s", "page"), ["source", "page"], "left")
         .select(
             "graph",
-            "id",
+            F.monotonically_increasing_id().alias("id"),
             "page",
             "classic",
             F.coalesce("npairs", F.lit(0)).alias("npairs"),
@@ -245,9 +245,11 @@ def rank_runs(
             F.when(F.col("npairs").isNull(), F.lit(0))
             .otherwise(F.ceil(F.col("npairs") / F.lit(hot_source_edges)).cast("int"))
             .alias("nsalt"),
-        ),
+        )
+        .observe(counted, *[F.count_if(F.col("graph") == F.lit(g)).alias(f"pages_{g}") for g in graphs.values()]),
         "vertices",
     )
+    ids = vertices.select("graph", "page", "id")
 
     src_v = vertices.select(
         "graph", F.col("page").alias("s"), F.col("id").alias("src_id"), "classic", "npairs", "nrows", "nsalt"
@@ -270,9 +272,7 @@ def rank_runs(
     )
     edges = ws.bucketed_table(edge_rows, "edges", buckets, ["src_id", "salt"])
 
-    page_counts = {
-        r["graph"]: r["n"] for r in vertices.groupBy("graph").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    page_counts = {g: counted.get[f"pages_{g}"] for g in graphs.values()}
 
     # Per-run parameters, small and broadcast into every step.
     param_rows = []
@@ -493,7 +493,7 @@ def rank_runs(
         base_name = name
 
     ws.release_tables()
-    for scratch in ("edges", "links", "ids"):
+    for scratch in ("edges", "links"):
         ws.remove(scratch)
     if base_name not in final_table.values() and base_name != "state-0":
         ws.remove(base_name)
