@@ -120,14 +120,16 @@ class RankJob:
 
 @dataclass
 class StepStats:
+    """Statistics of one step of one run; those the run does not use are None."""
+
     step: int
     max_delta: float | None
     l1_delta: float | None
-    rank_sum: float
+    rank_sum: float | None
     pages: int
-    moved: int
+    moved: int | None
     first_delta: float | None
-    live: int
+    live: int | None
 
 
 @dataclass
@@ -141,6 +143,24 @@ class RankResult:
     link_stats: dict[int, dict[str, int]] = field(default_factory=dict)
 
 
+# Per-run statistics of a rank vector, in the field order of StepStats after ``step``.
+_METRICS = ("max", "l1", "sum", "pages", "moved", "first", "live")
+
+
+def _metrics_needed(settings: RankRun, keep_trace: bool) -> set[str]:
+    """The statistics a run's stopping rule, final rescale or trace reads; the others stay None."""
+    if keep_trace:
+        return set(_METRICS)
+    wanted = {"pages"}
+    if settings.family == "normalized":
+        wanted.add("sum")
+        if settings.mode == "tolerance":
+            wanted.add("live")
+            return wanted
+    wanted |= {"tolerance": {"max"}, "fixed_point": {"l1"}, "first_page": {"first"}}.get(settings.mode, set())
+    return wanted
+
+
 def _link_groups(triples: DataFrame, predicate: str, source: int) -> DataFrame:
     """One scan: ``(source, s, o, copies)`` per distinct link, ``o`` null for a subject marker."""
     is_link = F.col("p") == F.lit(predicate)
@@ -323,15 +343,19 @@ def rank_runs(
                 mine = F.col("run") == F.lit(key)
                 t = settings[key].tolerance
                 ft = spread_tol[key]
-                metrics += [
-                    F.max(F.when(mine, delta)).alias(f"max_{n}"),
-                    F.sum(F.when(mine, delta)).alias(f"l1_{n}"),
-                    F.sum(F.when(mine, F.col("r"))).alias(f"sum_{n}"),
-                    F.count_if(mine).alias(f"pages_{n}"),
-                    F.count_if(mine & (delta >= F.lit(t if t is not None else float("inf")))).alias(f"moved_{n}"),
-                    F.min_by(F.when(mine, delta), F.when(mine, F.col("id"))).alias(f"first_{n}"),
-                    F.count_if(mine & (F.col("nsalt") > 0) & (F.col("d") > F.lit(ft if ft is not None else float("inf")))).alias(f"live_{n}"),
-                ]
+                wanted = _metrics_needed(settings[key], keep_trace)
+                every = {
+                    "max": lambda: F.max(F.when(mine, delta)),
+                    "l1": lambda: F.sum(F.when(mine, delta)),
+                    "sum": lambda: F.sum(F.when(mine, F.col("r"))),
+                    "pages": lambda: F.count_if(mine),
+                    "moved": lambda: F.count_if(mine & (delta >= F.lit(t if t is not None else float("inf")))),
+                    "first": lambda: F.min_by(F.when(mine, delta), F.when(mine, F.col("id"))),
+                    "live": lambda: F.count_if(
+                        mine & (F.col("nsalt") > 0) & (F.col("d") > F.lit(ft if ft is not None else float("inf")))
+                    ),
+                }
+                metrics += [every[m]().alias(f"{m}_{n}") for m in _METRICS if m in wanted]
             metric_cache[cached] = metrics
         observation = Observation(f"linkrank-{uuid.uuid4().hex}")
         return state.observe(observation, *metric_cache[cached]), observation
@@ -341,10 +365,7 @@ def rank_runs(
         out = {}
         for n, key in enumerate(run_keys):
             if got[f"pages_{n}"]:
-                out[key] = StepStats(
-                    step, got[f"max_{n}"], got[f"l1_{n}"], got[f"sum_{n}"], got[f"pages_{n}"],
-                    got[f"moved_{n}"], got[f"first_{n}"], got[f"live_{n}"],
-                )
+                out[key] = StepStats(step, *[got.get(f"{m}_{n}") for m in _METRICS])
         return out
 
     step_cache: dict[tuple[int, ...], dict] = {}
