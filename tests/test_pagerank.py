@@ -134,3 +134,24 @@ def test_settings_are_checked():
         RankRun("classic", "tolerance", iterations=None, tolerance=0.0).validate()
     with pytest.raises(ValueError):
         RankRun("sideways").validate()
+
+
+def _classic_sequence(rows, steps):
+    """Classic rank vectors r_0 .. r_steps by page."""
+    seq = [{p: 1.0 for p in _classic(rows, steps=1)[0]}]
+    for k in range(1, steps + 1):
+        seq.append(_classic(rows, steps=k)[0])
+    return seq
+
+
+@pytest.mark.parametrize("tol", [0.2, 0.01])
+def test_first_page_stop(spark, tol):
+    """Stops at the first step where the page with the smallest id moved less than the tolerance."""
+    result = rank_one(spark, _triples(spark), LINK, RankRun("classic", "first_page", iterations=None, tolerance=tol))
+    rows = result.ranks.collect()
+    first = min(rows, key=lambda r: r.id).page
+    seq = _classic_sequence(ROWS, 60)
+    k = next(i for i in range(1, len(seq)) if abs(seq[i][first] - seq[i - 1][first]) < tol)
+    assert result.steps[0] == k
+    _assert_close({r.page: r.rank for r in rows}, seq[k])
+    _assert_close({r.page: r.prev for r in rows}, seq[k - 1])
