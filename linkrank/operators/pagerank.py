@@ -161,6 +161,28 @@ def _metrics_needed(settings: RankRun, keep_trace: bool) -> set[str]:
     return wanted
 
 
+def _edge_buckets(spark: SparkSession, link_bytes: int) -> int:
+    """Buckets of the edge table: one per advisory partition size of the link groups.
+
+    The grouped link table (terms as strings) is larger than the edge table it
+    becomes (ids and weights), so this never makes buckets too big.  The count
+    stays between 1 and ``spark.sql.shuffle.partitions``, so a small graph is
+    not spread over hundreds of near-empty tasks every step.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    return max(1, min(most, math.ceil(link_bytes / target)))
+
+
+def _bytes(size: str) -> int:
+    """A Spark size setting such as ``64m`` or ``67108864b`` in bytes."""
+    text = size.strip().lower().removesuffix("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in scale:
+        return int(float(text[:-1]) * scale[text[-1]])
+    return int(text)
+
+
 def _link_groups(triples: DataFrame, predicate: str, source: int) -> DataFrame:
     """One scan: ``(source, s, o, copies)`` per distinct link, ``o`` null for a subject marker."""
     is_link = F.col("p") == F.lit(predicate)
@@ -209,7 +231,6 @@ def rank_runs(
         j.settings.validate()
 
     ws = Workspace(spark, "rank")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # Link groups: one per distinct (triples, predicate).
     sources: dict[tuple[int, str], int] = {}
@@ -223,6 +244,7 @@ def rank_runs(
     for frame in source_frames[1:]:
         groups = groups.unionByName(frame)
     groups = ws.parquet(groups, "links")
+    buckets = _edge_buckets(spark, ws.size("links"))
     source_stats: dict[int, dict[str, int]] = {}
     if link_stats:
         # One row per link source (a triple table and predicate), a handful per call.

@@ -56,6 +56,13 @@ class Workspace:
         target = jvm.org.apache.hadoop.fs.Path(self.path(name))
         target.getFileSystem(conf).delete(target, True)
 
+    def size(self, name: str) -> int:
+        """Bytes of the files below a sub-folder this workspace wrote."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        target = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return int(target.getFileSystem(conf).getContentSummary(target).getLength())
+
     def bucketed_table(self, df, name: str, buckets: int, keys: list[str]):
         """Write ``df`` as a parquet table bucketed by ``keys`` and return it.
 
