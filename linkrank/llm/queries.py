@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.local import small_table
-from linkrank.llm import jaccard, mixing, packing, quality, repeats, toxicity, url_rules, vectors
+from linkrank.llm import jaccard, language_model, mixing, packing, quality, repeats, toxicity, url_rules, vectors
 from linkrank.workspace import Workspace
 
 #: Host, start of the path, and verdict.
@@ -28,6 +28,12 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
     return vectors.similar_vectors(_table(spark, tables_dir, "embeddings"), Workspace(spark, "vectors"), cosine=0.93)
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is, by models learned from six folds out of seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(_table(spark, tables_dir, "documents"), held_out, Workspace(spark, "scores"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of several lengths."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
