@@ -18,14 +18,14 @@ def token_traits(ids: np.ndarray, size: int, rng: np.random.Generator) -> tuple[
     counts = np.bincount(ids, minlength=size)
     common = np.argsort(-counts, kind="stable")[:128]
     column = np.full(size, 128)
-    column[common] = np.arange(128)
+    column[common] = np.arange(len(common))
     near = np.zeros((size, 258), np.float32)
     np.add.at(near, (ids[1:], column[ids[:-1]]), 1)
     np.add.at(near, (ids[:-1], 129 + column[ids[1:]]), 1)
     near = np.sqrt(near / np.maximum(near.sum(1, keepdims=True), 1))
     seen = np.flatnonzero(counts)
     axes = np.linalg.svd(near[seen] * np.sqrt(counts[seen, None]), full_matrices=False)[2][:TRAITS]
-    traits = near @ axes.T
+    traits = near @ np.pad(axes, ((0, TRAITS - len(axes)), (0, 0))).T
     traits *= 1 / np.maximum(traits[seen].std(0), 1e-3)
     centres = traits[np.argsort(-counts, kind="stable")[:CLASSES]].copy()
     for _ in range(12):
@@ -92,20 +92,18 @@ class AttentionModel:
         scored = inside & ((start[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
         return before, np.where(scored, flat[at], -1), text
 
-    def _forward(self, before: np.ndarray) -> dict[str, np.ndarray]:
-        w, x = self.w, self.traits[before]
-        h = x @ w["in"] + w["place"]
+    def _attend(self, h: np.ndarray) -> dict[str, np.ndarray]:
+        w = self.w
         q, k, v = h @ w["q"], h @ w["k"], h @ w["v"]
         mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
         a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + mask)
         o = a @ v
-        y = h + o @ w["o"]
-        return {"x": x, "h": h, "q": q, "k": k, "v": v, "a": a, "o": o, "y": y, "p": _softmax(y @ w["out"] + w["bias"])}
+        return {"h": h, "q": q, "k": k, "v": v, "a": a, "o": o, "y": h + o @ w["o"]}
 
     def _gradients(self, before: np.ndarray, after: np.ndarray) -> dict[str, np.ndarray]:
-        w, f = self.w, self._forward(before)
-        counted = after >= 0
-        error = f["p"].copy()
+        w, x = self.w, self.traits[before]
+        f, counted = self._attend(x @ w["in"] + w["place"]), after >= 0
+        error = _softmax(f["y"] @ w["out"] + w["bias"])
         b, t = np.nonzero(counted)
         error[b, t, self.group[after[b, t]]] -= 1
         error *= counted[..., None] / np.float32(max(1, counted.sum()))
@@ -118,17 +116,20 @@ class AttentionModel:
         dh = dy + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
         return {
             "out": by(f["y"], error), "bias": error.sum((0, 1)), "o": by(f["o"], dy), "q": by(f["h"], dq), "k": by(f["h"], dk),
-            "v": by(f["h"], dv), "in": by(f["x"], dh), "place": dh.sum(0),
+            "v": by(f["h"], dv), "in": by(x, dh), "place": dh.sum(0),
         }
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each text, an array of ids."""
         total = np.zeros(len(texts))
         before, after, text = self.windows(texts, len(self.traits) - 1)
-        for s in range(0, len(text), 2048):
-            own = after[s : s + 2048]
-            b, t = np.nonzero(own >= 0)
-            token = own[b, t]
-            chance = np.log10(self._forward(before[s : s + 2048])["p"][b, t, self.group[token]] + 1e-30) + self.within[token]
-            total += np.bincount(text[s : s + 2048][b], chance, len(texts))
+        entry = self.traits @ self.w["in"]
+        for s in range(0, len(text), 1024):
+            b, t = np.nonzero(after[s : s + 1024] >= 0)
+            token = after[s : s + 1024][b, t]
+            # Only the places that are scored need a softmax.
+            y = self._attend(entry[before[s : s + 1024]] + self.w["place"])["y"][b, t] @ self.w["out"] + self.w["bias"]
+            y -= y.max(1, keepdims=True)
+            chance = (y[np.arange(len(y)), self.group[token]] - np.log(np.exp(y).sum(1))) / np.log(10) + self.within[token]
+            total += np.bincount(text[s : s + 1024][b], chance, len(texts))
         return total
