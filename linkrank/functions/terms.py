@@ -82,24 +82,30 @@ def term_number(term: Column) -> Column:
     return lexical.cast("double")
 
 
-# Escape tokens inside a term: \uXXXX, \UXXXXXXXX, any other escape, or a run
-# of characters without a backslash.
-_ESCAPE_TOKENS = "\\\\u[0-9A-Fa-f]{4}|\\\\U[0-9A-Fa-f]{8}|\\\\.|[^\\\\]+|\\\\"
+# Escapes that name a character: a pair of surrogates, another four-digit code point,
+# and an eight-digit one up to 10FFFF.
+_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+_SHORT = r"\\u(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}"
+_LONG = r"\\U(?!0000[Dd][89A-Fa-f])00(?:0[0-9A-Fa-f]|10)[0-9A-Fa-f]{4}"
+# Tokens inside a term: those, any other escape, or a run of characters without a backslash.
+_ESCAPE_TOKENS = "|".join((_PAIR, _SHORT, _LONG, r"\\.", r"[^\\]+", r"\\"))
 
 
 def decode_unicode_escapes(text: Column) -> Column:
     """Replace ``\\uXXXX`` and ``\\UXXXXXXXX`` escapes by the characters they name.
 
-    Other escapes stay as written.  Only strings with a backslash are split
-    into tokens; all others pass through untouched.
+    Two ``\\u`` escapes that form a surrogate pair name one character.  Escapes that
+    name none, and all others, stay as written.  Only strings with a backslash are
+    split into tokens; all others pass through untouched.
     """
     tokens = F.regexp_extract_all(text, F.lit("(?s)" + _ESCAPE_TOKENS), 0)
     decoded = F.transform(
         tokens,
         lambda t: F.when(
-            t.rlike("^\\\\[uU][0-9A-Fa-f]+$"),
-            F.decode(F.unhex(F.lpad(F.substring(t, 3, 8), 8, "0")), "UTF-32"),
-        ).otherwise(t),
+            t.rlike(f"^{_PAIR}$"), F.decode(F.unhex(F.concat(F.substring(t, 3, 4), F.substring(t, 9, 4))), "UTF-16BE")
+        )
+        .when(t.rlike(f"^(?:{_SHORT}|{_LONG})$"), F.decode(F.unhex(F.lpad(F.substring(t, 3, 8), 8, "0")), "UTF-32"))
+        .otherwise(t),
     )
     return F.when(text.contains("\\"), F.array_join(decoded, "")).otherwise(text)
 

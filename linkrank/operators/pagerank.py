@@ -231,6 +231,19 @@ def rank_runs(
         j.settings.validate()
 
     ws = Workspace(spark, "rank")
+    try:
+        return _rank(ws, jobs, hot_source_edges, keep_trace, checkpoint_every, link_stats)
+    except BaseException:
+        ws.release_tables()
+        ws.remove("")
+        raise
+
+
+def _rank(
+    ws: Workspace, jobs: list[RankJob], hot_source_edges: int, keep_trace: bool, checkpoint_every: int, link_stats: bool
+) -> RankResult:
+    """The shared loop of :func:`rank_runs`, with its tables in ``ws``."""
+    spark, keys = ws.spark, [j.key for j in jobs]
 
     # Link groups: one per distinct (triples, predicate).
     sources: dict[tuple[int, str], int] = {}
@@ -463,8 +476,11 @@ def rank_runs(
         floor = NORMALIZED_TELEPORT if st.family == "normalized" else CLASSIC_TELEPORT
         if st.scale_teleport and page_counts.get(run_graph[key]):
             floor = CLASSIC_TELEPORT / page_counts[run_graph[key]]
-        bound = s.l1_delta * DAMPING / (1 - DAMPING)
-        return bound <= 0.25 * st.accuracy * floor
+        goal = 0.25 * st.accuracy * floor
+        # Rounding keeps the change of a very large graph above any small bound.  Each step
+        # shrinks the distance to the limit by the damping, which bounds the steps as well.
+        enough = math.log(2 * max(s.pages, 1) / goal) / math.log(1 / DAMPING)
+        return step >= enough or s.l1_delta * DAMPING / (1 - DAMPING) <= goal
 
     def chain(base: DataFrame, first_step: int, count: int, run_keys: list[int], name: str) -> list[dict[int, StepStats]]:
         """Run ``count`` steps from ``base`` in one job and write the last rank vector."""
@@ -522,7 +538,7 @@ def rank_runs(
                         final_table[key] = name
                     else:
                         reruns.setdefault(at, []).append(key)
-                elif at >= settings[key].max_iterations:
+                elif settings[key].mode != "fixed" and at >= settings[key].max_iterations:
                     raise ConvergenceError(f"run {key}: no convergence after {settings[key].max_iterations} steps")
         for at, run_keys in sorted(reruns.items()):
             rerun_name = f"state-{at}-final-{len(final_table)}"

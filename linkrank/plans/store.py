@@ -278,10 +278,10 @@ def triples_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ntriples_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the classic 10-step rank triples as N-Triples and read the folder back."""
+    """Write the classic 10-step rank triples as N-Triples, replacing the folder, and read it back."""
     out = Workspace(spark, "rank-triples").path("ranks")
     triples = R.rank_triples(pagerank_fixed(spark, tables_dir), CLASSIC_RANK_PREDICATE, "literal")
-    write_ntriples(triples.select("s", "p", "o"), out)
+    write_ntriples(triples.select("s", "p", "o"), out, mode="overwrite")
     back = read_ntriples(spark, out)
     return back.select("s", "p", "o", term_number(F.col("o")).alias("rank"))
 

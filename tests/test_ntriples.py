@@ -1,5 +1,7 @@
 """The N-Triples line grammar, writing and reading back, and the batch and streaming ingest."""
 
+import pytest
+
 from linkrank.sources import dumps as D
 from linkrank.sources.ntriples import classify_lines, parse_ntriples, read_ntriples, write_ntriples
 from linkrank.streaming.ingest import ingested_triples, land_delivery, quarantined_lines, start_stream_ingest
@@ -68,7 +70,7 @@ def _deliveries(spark):
 
 def test_batch_ingest_keeps_first_delivery(spark):
     files, lines = _deliveries(spark)
-    got = sorted((r.file_id, r.line_no, r.dataset, r.o) for r in D.ingest_triples(lines, files).collect())
+    got = sorted((r.file_id, r.line_no, r.dataset, r.o) for r in D.ingest_triples(lines, files, on_error="skip").collect())
     assert got == [(1, 1, "d1", "<y>"), (1, 3, "d1", "<z>"), (2, 1, "d2", "<x>"), (4, 1, "d1", "<x>")]
     assert [(r.file_id, r.line_no) for r in D.quarantine(lines, files).collect()] == [(2, 2)]
 
@@ -81,7 +83,25 @@ def test_stream_ingest_survives_restart(spark, scratch):
             land_delivery(lines.where(lines.file_id == file_id).repartition(2), landing, file_id)
         start_stream_ingest(spark, landing, files, out, progress, max_files_per_trigger=1).awaitTermination()
     streamed = sorted(tuple(r) for r in ingested_triples(spark, out).collect())
-    batch = sorted(tuple(r) for r in D.ingest_triples(lines, files).select(
+    batch = sorted(tuple(r) for r in D.ingest_triples(lines, files, on_error="skip").select(
         "file_id", "line_no", "dataset", "s", "p", "o").collect())
     assert streamed == batch
     assert [(r.file_id, r.line_no) for r in quarantined_lines(spark, out).collect()] == [(2, 2)]
+
+
+def test_malformed_lines_fail_a_load_unless_skipped(spark):
+    files, lines = _deliveries(spark)
+    with pytest.raises(Exception, match="broken"):
+        D.ingest_triples(lines, files).collect()
+
+
+def test_stream_ingest_keeps_files_that_land_before_their_manifest_row(spark, scratch):
+    files, lines = _deliveries(spark)
+    landing, out, progress = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/progress"
+    for file_id in (1, 2, 3, 4):
+        land_delivery(lines.where(lines.file_id == file_id), landing, file_id)
+    with pytest.raises(Exception, match="landed before its manifest row"):
+        start_stream_ingest(spark, landing, files.where("file_id <> 2"), out, progress).awaitTermination()
+    start_stream_ingest(spark, landing, lambda: files, out, progress).awaitTermination()
+    batch = D.ingest_triples(lines, files, on_error="skip").select("file_id", "line_no", "dataset", "s", "p", "o")
+    assert sorted(tuple(r) for r in ingested_triples(spark, out).collect()) == sorted(tuple(r) for r in batch.collect())

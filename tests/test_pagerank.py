@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linkrank.operators.pagerank import RankRun, rank_one
+from linkrank.operators.pagerank import ConvergenceError, RankRun, rank_one
 
 LINK = "<http://ex.org/links>"
 OTHER = "<http://ex.org/name>"
@@ -155,3 +155,20 @@ def test_first_page_stop(spark, tol):
     assert result.steps[0] == k
     _assert_close({r.page: r.rank for r in rows}, seq[k])
     _assert_close({r.page: r.prev for r in rows}, seq[k - 1])
+
+
+def test_fixed_runs_have_no_step_limit_and_failures_leave_nothing(spark):
+    triples = spark.createDataFrame(ROWS, "s string, p string, o string")
+    long = rank_one(spark, triples, LINK, RankRun("classic", "fixed", iterations=3, max_iterations=2))
+    assert long.steps == {0: 3}
+    before = {t.name for t in spark.catalog.listTables()}
+    with pytest.raises(ConvergenceError):
+        rank_one(spark, triples, LINK, RankRun("classic", "tolerance", iterations=None, tolerance=1e-12, max_iterations=2))
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_fixed_point_ends_within_its_step_bound(spark):
+    triples = spark.createDataFrame(ROWS, "s string, p string, o string")
+    # log(2 * 9 pages / (0.25 * 0.9 * 0.15)) / log(1 / 0.85) is 38.7.
+    run = RankRun("classic", "fixed_point", iterations=None, accuracy=0.9, max_iterations=100)
+    assert rank_one(spark, triples, LINK, run).steps[0] <= 39
