@@ -71,29 +71,38 @@ class Model:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct features of each text, and of its counterfactual where it has one."""
+    """Distinct features of each text; those its counterfactual lacks, and those it adds."""
     for batch in batches:
         texts = [t or "" for t in batch.column("text").to_pylist()]
-        swapped = [swap_terms(t) for t in texts]
-        columns = [batch.column("toxic").cast(pa.int64())]
-        for side in (texts, [s or "" for s in swapped]):
-            counts, found = [], []
-            for first, end, data, offsets in slices(pa.array(side)):
+        bags = []
+        for side in (texts, [swap_terms(t) or t for t in texts]):
+            bags.append([])
+            for first, end, data, offsets in slices(pa.array(side, pa.string())):
                 row, own = features(data, offsets)
-                for i in range(end - first):
-                    bag = np.unique(own[row == i])
-                    found.append(bag[bag != 0])
-                    counts.append(len(found[-1]))
-            columns.append(lists(np.array(counts, np.int64), np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
-        yield pa.record_batch(columns, names=["toxic", "bag", "swapped"])
+                order = np.argsort(row, kind="stable")
+                for bag in np.split(own[order], np.searchsorted(row[order], np.arange(1, end - first))):
+                    bag = np.unique(bag)
+                    bags[-1].append(bag[bag != 0])
+        own, swapped = bags
+        lost = [np.setdiff1d(a, b, assume_unique=True) for a, b in zip(own, swapped, strict=True)]
+        added = [np.setdiff1d(b, a, assume_unique=True) for a, b in zip(own, swapped, strict=True)]
+        columns = [lists(np.array([len(x) for x in side], np.int64), np.concatenate([np.zeros(0, np.uint64), *side]).view(np.int64)) for side in (own, lost, added)]
+        yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), *columns], names=["doc_id", "toxic", "bag", "lost", "added"])
 
 
-def _matrix(bags: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    rows = np.zeros((len(bags), len(chosen)), np.float32)
-    for i, bag in enumerate(bags):
-        at = np.minimum(np.searchsorted(chosen, bag), len(chosen) - 1)
-        rows[i, at[chosen[at] == bag]] = 1
-    return rows
+class _Rows:
+    """A matrix of few entries per row, given by the column numbers of each row's ones."""
+
+    def __init__(self, ones: list[np.ndarray], width: int):
+        self.height, self.width = len(ones), width
+        self.row = np.repeat(np.arange(len(ones)), [len(x) for x in ones])
+        self.column = np.concatenate([np.zeros(0, np.int64), *ones]).astype(np.int64)
+
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, by_column[self.column], self.height)
+
+    def turned_times(self, by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, by_row[self.row], self.width)
 
 
 def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, fairness: float = 10.0, steps: int = 300) -> Model:
@@ -101,46 +110,59 @@ def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, fairness: floa
 
     At most ``per_class`` rows of each class are used, chosen by a hash of the id.
     Without rows of both classes, every text gets the share of toxic rows, or 0.5.
+    Texts stay on the executors; the driver gets the numbers of the chosen features.
     """
-    rows = labelled.where("toxic IN (0, 1)")
+    rows = labelled.where("toxic IN (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("long").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     empty = Model(np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS), 0.0)
     if len(totals) < 2:
         empty.bias = {0: -4.0, 1: 4.0}.get(next(iter(totals), None), 0.0)
         return empty
     part = lambda value: rows.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-    sample = part(0).union(part(1)).select("text", "toxic").mapInArrow(_bags, "toxic long, bag array<long>, swapped array<long>").toPandas()
-    truth = sample["toxic"].to_numpy(np.float32)
-    bags = [np.asarray(b, np.int64).view(np.uint64) for b in sample["bag"]]
+    bags = part(0).union(part(1)).repartition(-(-per_class // 250), "doc_id").mapInArrow(
+        _bags, "doc_id long, toxic long, bag array<long>, lost array<long>, added array<long>"
+    )
 
     # The features that tell most: the log odds of being in a toxic text, in standard errors.
-    names, at = np.unique(np.concatenate(bags), return_inverse=True)
-    owner = np.repeat(truth, [len(b) for b in bags])
-    toxic, clean = np.bincount(at, owner, len(names)), np.bincount(at, 1 - owner, len(names))
-    odds = np.log((toxic + 0.5) / (truth.sum() + 1)) - np.log((clean + 0.5) / (len(truth) - truth.sum() + 1))
-    strength = np.where(toxic + clean >= 3, np.abs(odds) / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
-    chosen = np.sort(names[np.argsort(-strength, kind="stable")[:FEATURES]])
-    x = _matrix(bags, chosen)
-    twins = [(i, np.asarray(s, np.int64).view(np.uint64)) for i, s in enumerate(sample["swapped"]) if len(s)]
-    shift = x[[i for i, _ in twins]] - _matrix([s for _, s in twins], chosen) if twins else np.zeros((0, len(chosen)), np.float32)
+    n_clean, n_toxic = (min(totals[value], per_class) for value in (0, 1))
+    counts = bags.select("toxic", F.explode("bag").alias("feature")).groupBy("feature").agg(
+        (F.sum("toxic") + 0.5).alias("t"), (F.sum(1 - F.col("toxic")) + 0.5).alias("c")
+    )
+    odds = F.log(F.col("t") / (n_toxic + 1)) - F.log(F.col("c") / (n_clean + 1))
+    strength = F.when(F.col("t") + F.col("c") >= 4, F.abs(odds) / F.sqrt(1 / F.col("t") + 1 / F.col("c"))).otherwise(0.0)
+    best = counts.orderBy(strength.desc(), "feature").limit(FEATURES).select("feature").toPandas()["feature"]
+    chosen = np.sort(best.to_numpy(np.int64))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column("doc_id"), batch.column("toxic")]
+            for name in ("bag", "lost", "added"):
+                found = [np.flatnonzero(np.isin(chosen, x.values.to_numpy(zero_copy_only=False))) for x in batch.column(name)]
+                columns.append(lists(np.array([len(x) for x in found], np.int64), np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int32)))
+            yield pa.record_batch(columns, names=["doc_id", "toxic", "bag", "lost", "added"])
+
+    numbered = bags.mapInArrow(number, "doc_id long, toxic long, bag array<int>, lost array<int>, added array<int>")
+    sample = numbered.toPandas().sort_values(["doc_id", "toxic"], kind="stable")
+    truth = sample["toxic"].to_numpy(np.float64)
+    x, lost, added = (_Rows(list(sample[name]), len(chosen)) for name in ("bag", "lost", "added"))
 
     share = truth.mean()
     true_share = totals[1] / (totals[0] + totals[1])
-    weight = np.where(truth == 1, true_share / share, (1 - true_share) / (1 - share)).astype(np.float32)
-    w, bias = np.zeros(len(chosen), np.float32), float(np.log(true_share / (1 - true_share)))
+    weight = np.where(truth == 1, true_share / share, (1 - true_share) / (1 - share))
+    w, bias = np.zeros(len(chosen)), float(np.log(true_share / (1 - true_share)))
     speed, moment = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        error = weight * (1 / (1 + np.exp(-(x @ w + bias))) - truth)
-        grad = x.T @ error / len(truth) + 1e-4 * w
-        if len(shift):
-            grad += fairness * shift.T @ (shift @ w) / len(truth)
+        error = weight * (1 / (1 + np.exp(-(x.times(w) + bias))) - truth)
+        shift = lost.times(w) - added.times(w)
+        grad = (x.turned_times(error) + fairness * (lost.turned_times(shift) - added.turned_times(shift))) / len(truth) + 1e-4 * w
         grad = np.append(grad, error.mean())
         speed, moment = 0.9 * speed + 0.1 * grad, 0.99 * moment + 0.01 * grad**2
         move = 0.05 * (speed / (1 - 0.9**step)) / (np.sqrt(moment / (1 - 0.99**step)) + 1e-8)
-        w, bias = w - move[:-1].astype(np.float32), bias - float(move[-1])
-    slot = (chosen >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        w, bias = w - move[:-1], bias - float(move[-1])
+    marks = chosen.view(np.uint64)
+    slot = (marks >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     strong = np.argsort(np.abs(w), kind="stable")  # of two features in one slot, the stronger stays
-    empty.marks[slot[strong]], empty.weights[slot[strong]], empty.bias = chosen[strong], w[strong], bias
+    empty.marks[slot[strong]], empty.weights[slot[strong]], empty.bias = marks[strong], w[strong], bias
     return empty
 
 
