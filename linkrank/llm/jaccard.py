@@ -7,6 +7,11 @@ in at most ``d`` shingles, for a ``d`` that follows from their size; with more t
 ``d`` blocks that hold a shingle, at least one such block is equal.  Documents are
 therefore joined on their blocks, within bands of similar size, and what meets there
 is verified on the whole shingle sets.
+
+Blocks that many documents share are tested against a few centres first.  What stays
+open gets finer sketches, of which each document joins on its ``d + 1`` rarest blocks:
+two linked documents have one of those in common as well.  A distant relative of a
+large group differs from it in more blocks than that, and so never meets the group.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.groups import components, shared_keys, stand_ins
@@ -27,6 +32,8 @@ from linkrank.workspace import Workspace
 BAND = 1.4
 #: Rounds that test a block's documents against one of them, before the rest meet in pairs.
 CENTRE_ROUNDS = 4
+#: Blocks of a fine sketch for each shingle in which linked documents may differ.
+FINE = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,21 +70,27 @@ def _differ(band: int, percent: int) -> int:
     return int(2 * (BAND ** (band + 1) + 1) * (100 - percent) / (100 + percent))
 
 
-def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and join key of every block that holds a shingle, for each band the document can link in.
+def sketch_keys(
+    rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int, fine: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, join key, band and need of every block that holds a shingle, for each band the document can link in.
+
+    The need is how many of a document's blocks of that band, whichever order all
+    documents take them in, surely hold one that a linked document takes too.
+    ``fine`` asks for that many blocks per differing shingle instead of just enough.
 
     A document links within its own band and, near the band's end, with the next.
     A document with too few blocks in use for the pigeonhole argument also gets the
     keys of its empty blocks; they can only meet those of another such document.
     """
-    found_rows, found_keys = [], []
+    found = []
     own = _bands(sizes)
     for up in (0, 1):
         band = own + up
         reaches = (sizes > 0) & ((up == 0) | (sizes * 100 + 100 >= percent * BAND ** band.astype(float)))
         for b in np.unique(band[reaches]):
             differ = _differ(int(b), percent)
-            blocks = differ + 1 if differ == 0 else math.ceil(1.15 * (differ + 1)) + 4
+            blocks = 1 if differ == 0 else fine * (differ + 1) or math.ceil(1.15 * (differ + 1)) + 4
             member = reaches & (band == b)
             pick = member[rows]
             r, h = rows[pick], hashes[pick]
@@ -88,16 +101,18 @@ def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
             start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
             parity, place = np.bitwise_xor.reduceat(h, start), place[start]
             in_use = np.bincount(place // blocks, minlength=len(sizes))
+            need = np.where(in_use <= differ, blocks, differ + 1)
             few = np.flatnonzero(member & (in_use <= differ))
             if len(few):
                 every = (few[:, None] * blocks + np.arange(blocks)).ravel()
                 empty = np.setdiff1d(every, place, assume_unique=True)
                 place, parity = np.concatenate((place, empty)), np.concatenate((parity, np.zeros(len(empty), np.uint64)))
-            found_rows.append(place // blocks)
-            found_keys.append(mix(parity + mix((place % blocks + (int(b) << 32)).astype(np.uint64))))
-    if not found_rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(found_rows), np.concatenate(found_keys)
+            row = place // blocks
+            keys = mix(parity + mix((place % blocks + (int(b) << 32)).astype(np.uint64)))
+            found.append((row, keys, np.full(len(row), b), need[row]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _sketches(width: int, percent: int):
@@ -111,7 +126,7 @@ def _sketches(width: int, percent: int):
                     start = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
                     whole[0, rows[start]] = np.bitwise_xor.reduceat(hashes, start)
                     whole[1, rows[start]] = np.add.reduceat(mix(hashes), start)
-                at, keys = sketch_keys(rows, hashes, sizes, percent)
+                at, keys, _, _ = sketch_keys(rows, hashes, sizes, percent)
                 order = np.argsort(at, kind="stable")
                 yield pa.record_batch(
                     [
@@ -127,6 +142,49 @@ def _sketches(width: int, percent: int):
     return sketch
 
 
+def _fine_blocks(width: int, percent: int):
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in slices(batch.column(1)):
+                rows, hashes = shingle_sets(data, offsets, width)
+                whole = np.zeros(end - first, np.uint64)
+                np.bitwise_xor.at(whole, rows, hashes)
+                at, keys, band, need = sketch_keys(rows, hashes, np.bincount(rows, minlength=end - first), percent, FINE)
+                sketch = mix(whole[at] + band.astype(np.uint64)).view(np.int64)
+                columns = [batch.column(0).slice(first, end - first).take(pa.array(at)), *map(pa.array, (sketch, need, keys.view(np.int64)))]
+                yield pa.record_batch(columns, names=["id", "sketch", "need", "key"])
+
+    return blocks
+
+
+def _open_pairs(members: DataFrame, texts: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
+    """``(a, b)`` of different components that share one of their rarest fine blocks.
+
+    ``members`` has ``id`` and ``component``.  Within a block, the largest component is
+    not paired with itself, so a large group costs one row for each of its members and
+    each outsider that comes near it.
+    """
+    fine = work.parquet(
+        texts.toDF("id", "text").join(members.select("id"), "id").mapInArrow(
+            _fine_blocks(width, percent), "id long, sketch long, need long, key long"
+        ),
+        "fine",
+    )
+    times = fine.groupBy("key").agg(F.count("*").alias("times"))
+    # Equal rows of a document share a rank, so repeats do not use up what it needs.
+    rarest = F.dense_rank().over(Window.partitionBy("id", "sketch").orderBy("times", "key"))
+    taken = fine.join(times, "key").withColumn("rank", rarest).where("rank <= need AND times > 1")
+    taken = work.parquet(taken.join(members, "id").select("key", "id", "component").distinct(), "taken")
+    largest = (
+        taken.groupBy("key", "component").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
+        .where("components > 1").select("key", "largest")
+    )
+    outside = taken.join(largest, "key").where("component <> largest").withColumnRenamed("id", "a")
+    other = taken.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
+    return outside.join(other, "key").where("component <> other AND (other = largest OR a < b)").select("a", "b")
+
+
 def _verifier(width: int, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +241,7 @@ def similar_documents(docs: DataFrame, work: Workspace, width: int = 5, percent:
             pairs = rest.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
             active = rest.where("id <> centre").select("key", "id")
         else:
-            other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = rest.select("key", F.col("id").alias("a"), "component").join(other, "key").where("a < b AND component <> other")
+            pairs = _open_pairs(rest.select("id", "component").distinct(), texts, work, width, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = work.parquet(
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")

@@ -111,3 +111,22 @@ def test_similar_vectors_match_brute_force(spark, work):
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in similar_vectors(frame, work).collect()}
     assert links
     assert found == {r[0]: (degree[r[0]], root[r[0]], root[r[0]] == r[0]) for r in rows}
+
+
+def test_distant_relatives_of_a_large_group_match_brute_force(spark, work):
+    rnd = random.Random(11)
+    text = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(260):
+        copy = list(text)
+        for _ in range(rnd.choice([0, 1, 1, 2, 3, 4, 6, 9])):
+            copy[rnd.randrange(len(copy))] = f"x{rnd.randrange(40)}"
+        docs.append((i, " ".join(copy)))
+    docs += [(900, docs[7][1]), (900, docs[7][1])]
+    sets = {i: shingles(t, 4) for i, t in docs}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    root = smallest_reachable(sets, links)
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string"), work, 4, 85).collect()
+    assert len(found) == len(docs)
+    assert len(set(root.values())) > 20
+    assert {r["doc_id"]: r["component_id"] for r in found} == root
