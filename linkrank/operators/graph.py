@@ -72,16 +72,60 @@ def link_endpoints(triples: DataFrame, predicate: str) -> DataFrame:
     return links.select(F.col("s").alias("page")).union(links.select(F.col("o").alias("page"))).distinct()
 
 
+def _page_roles(triples: DataFrame, predicate: str | Column, by: list[str] | None = None) -> DataFrame:
+    """Each page of ``U`` with its part in the link graph, from one scan of the triples.
+
+    ``subject``, ``source`` and ``target`` say whether the page is any triple's subject,
+    a link's source and a link's target.  ``copies``, ``links`` and ``self`` count its
+    outgoing link triples, distinct links and links to itself.
+    """
+    by = list(by or [])
+    groups = (
+        triples.select(*by, "s", F.when(_is_link(predicate), F.col("o")).alias("o"))
+        .groupBy(*by, "s", "o")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    is_link, none = F.col("o").isNotNull(), F.lit(0).cast("long")
+    as_subject = F.struct(
+        F.col("s").alias("page"),
+        F.lit(True).alias("subject"),
+        is_link.alias("source"),
+        F.lit(False).alias("target"),
+        F.when(is_link, F.col("copies")).otherwise(none).alias("copies"),
+        F.coalesce(F.col("s") == F.col("o"), F.lit(False)).alias("self"),
+    )
+    as_target = F.struct(
+        F.col("o").alias("page"),
+        F.lit(False).alias("subject"),
+        F.lit(False).alias("source"),
+        F.lit(True).alias("target"),
+        none.alias("copies"),
+        F.lit(False).alias("self"),
+    )
+    return (
+        groups.select(*by, F.explode(F.array(as_subject, as_target)).alias("role"))
+        .select(*by, "role.*")
+        .where(F.col("page").isNotNull())
+        .groupBy(*by, "page")
+        .agg(
+            F.bool_or("subject").alias("subject"),
+            F.bool_or("source").alias("source"),
+            F.bool_or("target").alias("target"),
+            F.sum("copies").alias("copies"),
+            F.count_if("source").alias("links"),
+            F.count_if("self").alias("self"),
+        )
+    )
+
+
 def dangling_pages(triples: DataFrame, predicate: str) -> DataFrame:
     """Pages of ``U`` without an out-link; the classic family drops their rank."""
-    sources = link_triples(triples, predicate).select(F.col("s").alias("page")).distinct()
-    return page_universe(triples, predicate).join(sources, "page", "left_anti")
+    return _page_roles(triples, predicate).where("NOT source").select("page")
 
 
 def unlinked_pages(triples: DataFrame, predicate: str) -> DataFrame:
     """Pages of ``U`` that nothing links to; they keep only the teleport rank."""
-    targets = link_targets(triples, predicate)
-    return page_universe(triples, predicate).join(targets, "page", "left_anti")
+    return _page_roles(triples, predicate).where("NOT target").select("page")
 
 
 def initial_ranks(triples: DataFrame, predicate: str) -> DataFrame:
@@ -159,38 +203,21 @@ def graph_counts(triples: DataFrame, predicate: str | Column, by: list[str] | No
     """Sizes of the link graph in one row (or one row per ``by`` group).
 
     pages = |U|, subjects, link_triples = |L|, distinct_links = |E|,
-    link_endpoints = |V|, self_links = self-loops in ``E``.  Two pre-aggregated
-    inputs (one row per term, one row per distinct link) feed a single final
-    aggregate, so no count needs a join.
+    link_endpoints = |V|, self_links = self-loops in ``E``.  All come from the
+    pages' roles, so the triples are read once.
     """
     by = list(by or [])
-    is_link = _is_link(predicate)
-    terms = triples.select(*by, F.col("s").alias("term"), F.lit(1).alias("subj"), is_link.cast("int").alias("src"), F.lit(0).alias("dst"))
-    targets = triples.where(is_link).select(*by, F.col("o").alias("term"), F.lit(0).alias("subj"), F.lit(0).alias("src"), F.lit(1).alias("dst"))
-    per_term = terms.union(targets).groupBy(*by, "term").agg(
-        F.max("subj").alias("subj"), F.max("src").alias("src"), F.max("dst").alias("dst")
-    )
-    per_link = (
-        triples.where(is_link)
-        .groupBy(*by, "s", "o")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select(*by, F.lit(None).cast("int").alias("subj"), "copies", (F.col("s") == F.col("o")).alias("self"))
-    )
-    rows = per_term.select(*by, "subj", "src", "dst", F.lit(None).cast("long").alias("copies"), F.lit(None).cast("boolean").alias("self")).unionByName(
-        per_link.select(*by, "subj", F.lit(None).cast("int").alias("src"), F.lit(None).cast("int").alias("dst"), "copies", "self")
-    )
-    term_row = F.col("copies").isNull()
+    roles = _page_roles(triples, predicate, by)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
     counts = [
-        F.count_if(term_row & ((F.col("subj") == 1) | (F.col("dst") == 1))).alias("pages"),
-        F.count_if(term_row & (F.col("subj") == 1)).alias("subjects"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("link_triples"),
-        F.count_if(~term_row).alias("distinct_links"),
-        F.count_if(term_row & ((F.col("src") == 1) | (F.col("dst") == 1))).alias("link_endpoints"),
-        F.count_if(~term_row & F.col("self")).alias("self_links"),
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if("subject").alias("subjects"),
+        total("copies").alias("link_triples"),
+        total("links").alias("distinct_links"),
+        F.count_if(F.col("source") | F.col("target")).alias("link_endpoints"),
+        total("self").alias("self_links"),
     ]
-    if by:
-        return rows.groupBy(*by).agg(*counts)
-    return rows.agg(*counts)
+    return roles.groupBy(*by).agg(*counts) if by else roles.agg(*counts)
 
 
 def predicate_counts(triples: DataFrame, by: list[str]) -> DataFrame:

@@ -52,6 +52,7 @@ log = logging.getLogger(__name__)
 DAMPING = 0.85
 CLASSIC_TELEPORT = 1 - DAMPING  # 0.15000000000000002 in doubles
 NORMALIZED_TELEPORT = 0.15
+LEAST_BUCKET_BYTES = 256 << 10
 
 FAMILIES = ("classic", "normalized")
 # Columns of a rank vector table written after each step.
@@ -161,17 +162,19 @@ def _metrics_needed(settings: RankRun, keep_trace: bool) -> set[str]:
     return wanted
 
 
-def _edge_buckets(spark: SparkSession, link_bytes: int) -> int:
-    """Buckets of the edge table: one per advisory partition size of the link groups.
+def _edge_buckets(spark: SparkSession, link_bytes: int, runs: int) -> int:
+    """Buckets of the edge table, so that each step's join fills the cores and fits in their memory.
 
-    The grouped link table (terms as strings) is larger than the edge table it
-    becomes (ids and weights), so this never makes buckets too big.  The count
-    stays between 1 and ``spark.sql.shuffle.partitions``, so a small graph is
-    not spread over hundreds of near-empty tasks every step.
+    A bucket meets the rank rows of every run, so the count grows with the size of
+    the grouped link table and with the number of runs.  A graph too small for that
+    still gets a bucket per core, unless it would leave less than
+    ``LEAST_BUCKET_BYTES`` in each.
     """
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     target = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    return max(1, min(most, math.ceil(link_bytes / target)))
+    by_size = math.ceil(link_bytes * (1 + runs) / target)
+    by_cores = min(spark.sparkContext.defaultParallelism, math.ceil(link_bytes / LEAST_BUCKET_BYTES))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return max(1, min(most, max(by_size, by_cores)))
 
 
 def _bytes(size: str) -> int:
@@ -257,7 +260,7 @@ def _rank(
     for frame in source_frames[1:]:
         groups = groups.unionByName(frame)
     groups = ws.parquet(groups, "links")
-    buckets = _edge_buckets(spark, ws.size("links"))
+    buckets = _edge_buckets(spark, ws.size("links"), len(jobs))
     source_stats: dict[int, dict[str, int]] = {}
     if link_stats:
         # One row per link source (a triple table and predicate), a handful per call.
