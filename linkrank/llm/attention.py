@@ -7,35 +7,56 @@ over some dozens of classes, not over the whole vocabulary.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+
 import numpy as np
 
 WINDOW, STRIDE = 16, 8
 TRAITS, WIDTH, CLASSES = 24, 24, 64
+#: Windows in one step of learning: some 2,000 predicted ids.
+BATCH = 2048 // STRIDE
+#: Neighbours that tell ids apart: the most common ids, and one for all others; on each side.
+COMMON = 128
+SIDES = 2 * (COMMON + 1)
 
 
-def token_traits(ids: np.ndarray, size: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Traits of each id, from the ids it stands next to, and its class: the nearest of some centres."""
-    counts = np.bincount(ids, minlength=size)
-    common = np.argsort(-counts, kind="stable")[:128]
-    column = np.full(size, 128)
+def neighbour_columns(counts: np.ndarray) -> np.ndarray:
+    """The column of ``count_neighbours`` that each id counts in."""
+    column = np.full(len(counts), COMMON)
+    common = np.argsort(-counts, kind="stable")[:COMMON]
     column[common] = np.arange(len(common))
-    near = np.zeros((size, 258), np.float32)
-    np.add.at(near, (ids[1:], column[ids[:-1]]), 1)
-    np.add.at(near, (ids[:-1], 129 + column[ids[1:]]), 1)
+    return column
+
+
+def count_neighbours(near: np.ndarray, ids: np.ndarray, lengths: np.ndarray, column: np.ndarray) -> None:
+    """Add to ``near``, ``SIDES`` counts for each id, what stands before and after it in texts laid end to end."""
+    joined = np.ones(len(ids), bool)
+    joined[np.cumsum(lengths)[lengths > 0] - 1] = False
+    left, right = ids[:-1][joined[:-1]].astype(np.int64), ids[1:][joined[:-1]].astype(np.int64)
+    np.add.at(near, right * SIDES + column[left], 1)
+    np.add.at(near, left * SIDES + COMMON + 1 + column[right], 1)
+
+
+def token_traits(counts: np.ndarray, near: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Traits of each id, from the ids it stands next to, and its class: the nearest of some centres."""
+    size, seen = len(counts), np.flatnonzero(counts)
+    group = rng.integers(0, max(1, min(CLASSES, len(seen))), size)  # ids that no text has are dealt among the classes
+    near = near.reshape(size, SIDES).astype(np.float32)
     near = np.sqrt(near / np.maximum(near.sum(1, keepdims=True), 1))
-    seen = np.flatnonzero(counts)
-    axes = np.linalg.svd(near[seen] * np.sqrt(counts[seen, None]), full_matrices=False)[2][:TRAITS]
-    traits = near @ np.pad(axes, ((0, TRAITS - len(axes)), (0, 0))).T
+    if not len(seen):
+        return np.zeros((size, TRAITS), np.float32), group
+    axes = np.linalg.eigh((near * counts[:, None].astype(np.float32)).T @ near)[1][:, ::-1][:, :TRAITS]
+    traits = near @ axes
     traits *= 1 / np.maximum(traits[seen].std(0), 1e-3)
-    centres = traits[np.argsort(-counts, kind="stable")[:CLASSES]].copy()
+    centres = traits[np.argsort(-counts, kind="stable")[: min(CLASSES, len(seen))]].copy()
     for _ in range(12):
         distance = (centres**2).sum(1) - 2 * traits[seen] @ centres.T
         own = distance.argmin(1)
-        weight = np.bincount(own, counts[seen], CLASSES)
+        weight = np.bincount(own, counts[seen], len(centres))
         for t in range(TRAITS):
-            total = np.bincount(own, counts[seen] * traits[seen, t], CLASSES)
+            total = np.bincount(own, counts[seen] * traits[seen, t], len(centres))
             centres[:, t] = np.where(weight > 0, total / np.maximum(weight, 1), centres[:, t])
-    group = rng.integers(0, CLASSES, size)  # ids that the sample lacks are dealt among the classes
     group[seen] = own
     return traits.astype(np.float32), group
 
@@ -46,31 +67,62 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 class AttentionModel:
-    """One attention layer over windows of ``WINDOW`` ids; built by ``fit``."""
+    """One attention layer over windows of ``WINDOW`` ids.
 
-    def fit(self, texts: list[np.ndarray], size: int, steps: int = 400, batch: int = 256, seed: int = 5) -> AttentionModel:
-        """Learn from texts given as arrays of ids below ``size``."""
-        rng = np.random.default_rng(seed)
-        ids = np.concatenate([np.zeros(0, np.int64), *texts])
-        traits, self.group = token_traits(ids, size, rng) if len(ids) > CLASSES else (np.zeros((size, TRAITS), np.float32), rng.integers(0, CLASSES, size))
+    It begins with how often each id occurs and next to which others (``near``, see
+    ``count_neighbours``), and then learns from texts given as arrays of ids.
+    """
+
+    def begin(self, counts: np.ndarray, near: np.ndarray, seed: int = 5) -> AttentionModel:
+        """Set up traits, classes and first weights."""
+        rng, size = np.random.default_rng(seed), len(counts)
+        traits, self.group = token_traits(counts, near, rng)
         self.traits = np.vstack((traits, np.zeros((1, TRAITS), np.float32)))  # the last row stands before a text
-        counts = np.bincount(ids, minlength=size) + 0.05
-        self.within = np.log10(counts / np.bincount(self.group, counts, CLASSES)[self.group])
+        often = counts + 0.05
+        self.within = np.log10(often / np.bincount(self.group, often, CLASSES)[self.group])
+        classes = np.bincount(self.group, counts, CLASSES) + 1
         scale = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        self.w = {"in": scale(TRAITS, WIDTH), "place": 0.1 * scale(WINDOW, WIDTH), "out": scale(WIDTH, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
+        self.w = {"in": scale(TRAITS, WIDTH), "place": 0.1 * scale(WINDOW, WIDTH), "out": 0.1 * scale(WIDTH, CLASSES), "bias": np.log(classes / classes.sum()).astype(np.float32)}
         self.w |= {name: scale(WIDTH, WIDTH) for name in ("q", "k", "v", "o")}
+        return self
+
+    def fit(self, texts: list[np.ndarray], size: int, steps: int = 400) -> AttentionModel:
+        """Learn from texts that fit in memory, of ids below ``size``."""
+        ids, lengths = np.concatenate([np.zeros(0, np.int64), *texts]), np.array([len(t) for t in texts], np.int64)
+        counts, near = np.bincount(ids, minlength=size), np.zeros(size * SIDES, np.int64)
+        count_neighbours(near, ids, lengths, neighbour_columns(counts))
+        self.begin(counts, near)
+        passes = -(-steps // max(1, -(-len(self.windows(texts, size)[0]) // BATCH)))
+        for part in range(4):
+            self.learn(itertools.repeat(texts, -(-passes // 4)), 0.01 * (1 - part / 4))
+        return self
+
+    def learn(self, lessons: Iterable[list[np.ndarray]], rate: float, seed: int = 5) -> int:
+        """Go through all windows of each lesson, a list of texts, in random order; return their number."""
+        rng, step, seen = np.random.default_rng(seed), 0, 0
         speed = {k: np.zeros_like(v) for k, v in self.w.items()}
         moment = {k: np.zeros_like(v) for k, v in self.w.items()}
-        before, after, _ = self.windows(texts, size)
-        for step in range(1, steps + 1 if len(before) else 1):
-            pick = rng.integers(0, len(before), batch)
-            grads = self._gradients(before[pick], after[pick])
-            rate = 0.01 * min(1, 2 * (1 - step / (steps + 1)))
-            for k, g in grads.items():
-                speed[k] = 0.9 * speed[k] + 0.1 * g
-                moment[k] = 0.99 * moment[k] + 0.01 * g * g
-                self.w[k] = self.w[k] - rate * (speed[k] / (1 - 0.9**step)) / (np.sqrt(moment[k] / (1 - 0.99**step)) + 1e-7)
-        return self
+        for texts in lessons:
+            before, after, _ = self.windows(texts, len(self.traits) - 1)
+            order = rng.permutation(len(before))
+            seen += len(order)
+            for at in range(0, len(order), BATCH):
+                pick, step = order[at : at + BATCH], step + 1
+                for k, g in self._gradients(before[pick], after[pick]).items():
+                    speed[k] = 0.9 * speed[k] + 0.1 * g
+                    moment[k] = 0.99 * moment[k] + 0.01 * g * g
+                    self.w[k] = self.w[k] - np.float32(rate) * (speed[k] / np.float32(1 - 0.9**step)) / (np.sqrt(moment[k] / np.float32(1 - 0.99**step)) + np.float32(1e-7))
+        return seen
+
+    @property
+    def weights(self) -> np.ndarray:
+        """All that ``learn`` changes, as one array."""
+        return np.concatenate([v.ravel() for v in self.w.values()])
+
+    @weights.setter
+    def weights(self, flat: np.ndarray) -> None:
+        cuts = np.cumsum([v.size for v in self.w.values()])[:-1]
+        self.w = {k: x.reshape(v.shape).astype(np.float32) for (k, v), x in zip(self.w.items(), np.split(flat, cuts), strict=True)}
 
     @staticmethod
     def windows(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,12 +176,12 @@ class AttentionModel:
         total = np.zeros(len(texts))
         before, after, text = self.windows(texts, len(self.traits) - 1)
         entry = self.traits @ self.w["in"]
-        for s in range(0, len(text), 1024):
-            b, t = np.nonzero(after[s : s + 1024] >= 0)
-            token = after[s : s + 1024][b, t]
+        for s in range(0, len(text), BATCH):
+            b, t = np.nonzero(after[s : s + BATCH] >= 0)
+            token = after[s : s + BATCH][b, t]
             # Only the places that are scored need a softmax.
-            y = self._attend(entry[before[s : s + 1024]] + self.w["place"])["y"][b, t] @ self.w["out"] + self.w["bias"]
+            y = self._attend(entry[before[s : s + BATCH]] + self.w["place"])["y"][b, t] @ self.w["out"] + self.w["bias"]
             y -= y.max(1, keepdims=True)
             chance = (y[np.arange(len(y)), self.group[token]] - np.log(np.exp(y).sum(1))) / np.log(10) + self.within[token]
-            total += np.bincount(text[s : s + 1024][b], chance, len(texts))
+            total += np.bincount(text[s : s + BATCH][b], chance, len(texts))
         return total

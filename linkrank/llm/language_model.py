@@ -4,13 +4,18 @@ Two scores per document: a word frequency model over the counts of all training
 documents, as a base line, and a self-attention model over subword ids.  Word counts
 never travel whole: documents are read in blocks, and each block gets the counts of
 just the words it holds.
+
+The attention model learns from every training document as well.  In each of
+``ROUNDS`` rounds, learners on the executors start from the same weights, go through
+their share of the round's documents, and the mean of their weights starts the next.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -20,13 +25,17 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.attention import AttentionModel
-from linkrank.llm.text import prefix_sums, slices, span_hashes, word_spans
+from linkrank.llm.attention import BATCH, SIDES, STRIDE, AttentionModel, count_neighbours, neighbour_columns
+from linkrank.llm.text import lists, prefix_sums, slices, span_hashes, word_spans
 from linkrank.workspace import Workspace
 
 BLOCK_ROWS = 1024
-#: Training documents from which the attention model learns.
-MODEL_SAMPLE = 600
+#: Rounds in which the attention model goes once through the training documents.
+ROUNDS = 6
+#: Steps that a learner should have in a round, and that a small corpus repeats its documents for, in all.
+LEARNER_STEPS, LEAST_STEPS = 150, 400
+#: Weights are summed as integers of this fraction, so the order of the sum does not matter.
+UNIT = 1 << 20
 RANKS = "byte_bpe_50k.tiktoken"
 END, IDS = 50_256, 50_257
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,6 +87,82 @@ def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(np.full(len(words), block)), pa.array(words.view(np.int64)), pa.array(times)], names=["block", "word", "times"])
 
 
+def _with_ids(ranks) -> Callable:
+    """Add to each text its subword ids."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in slices(batch.column("text")):
+                ids = subwords(data, offsets, ranks.value)
+                column = lists(np.array([len(x) for x in ids]), np.concatenate(ids).astype(np.int32))
+                yield pa.record_batch([*batch.slice(first, end - first).columns, column], names=[*batch.schema.names, "ids"])
+
+    return add
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch of texts, and the length of each text."""
+    ids = batch.column("ids")
+    return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+
+def _sums(batches: Iterator[pa.RecordBatch], size: int, add: Callable) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(size, np.int64)
+    for batch in batches:
+        add(total, *_flat(batch))
+    at = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["at", "n"])
+
+
+def _gather(parts: DataFrame, size: int) -> np.ndarray:
+    """The sums of ``n`` by ``at``, as an array of ``size``."""
+    found, out = parts.groupBy("at").agg(F.sum("n").alias("n")).toArrow(), np.zeros(size, np.int64)
+    out[found["at"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _count_ids(total: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+    total += np.bincount(ids, minlength=len(total))
+
+
+def train_model(texts: DataFrame) -> AttentionModel:
+    """An attention model of all ``texts``: ``ids``, and ``round``, the round that each is for.
+
+    What reaches the driver is bounded by the vocabulary and the weights.
+    """
+    spark = texts.sparkSession.sparkContext
+    ids = texts.select("ids")
+    counts = _gather(ids.mapInArrow(lambda x: _sums(x, IDS, _count_ids), "at long, n long"), IDS)
+    column = neighbour_columns(counts)
+    near = ids.mapInArrow(lambda x: _sums(x, IDS * SIDES, lambda total, i, n: count_neighbours(total, i, n, column)), "at long, n long")
+    model = AttentionModel().begin(counts, _gather(near, IDS * SIDES))
+    steps = int(counts.sum()) / (BATCH * STRIDE)
+    passes = max(1, round(LEAST_STEPS / max(steps, ROUNDS)))
+    learners = max(1, int(steps / ROUNDS / LEARNER_STEPS))
+    shared = spark.broadcast(model)
+    for turn in range(ROUNDS):
+        weights, rate = model.weights, 0.01 * (1 - turn / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch], weights=weights, rate=rate) -> Iterator[pa.RecordBatch]:
+            own = copy(shared.value)
+            own.weights = weights
+            seen = own.learn((np.split(i, np.cumsum(n)[:-1]) for i, n in map(_flat, _small(batches)) for _ in range(passes)), rate)
+            # The last entry counts the windows.
+            sums = np.append(np.rint(own.weights.astype(float) * UNIT).astype(np.int64), 1) * seen
+            yield pa.record_batch([pa.array(np.arange(len(sums))), pa.array(sums)], names=["at", "n"])
+
+        sums = _gather(texts.where(F.col("round") == turn).select("ids").coalesce(learners).mapInArrow(learn, "at long, n long"), len(weights) + 1)
+        if sums[-1]:
+            model.weights = sums[:-1] / sums[-1] / UNIT
+    return model
+
+
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def score_documents(docs: DataFrame, held_out: Column, work: Workspace, tokenizers: str | None = None) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``), learning from those not ``held_out``.
 
@@ -89,22 +174,21 @@ def score_documents(docs: DataFrame, held_out: Column, work: Workspace, tokenize
     folder of the subword vocabulary, ``TOKENIZER_DIR`` unless given.
     """
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        ranks = file.read()
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    row = F.monotonically_increasing_id()
     parts = work.parquet(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-            F.coalesce(held_out, F.lit(False)).alias("held_out"), F.floor(F.monotonically_increasing_id() / BLOCK_ROWS).alias("block"),
-        ),
+            F.coalesce(held_out, F.lit(False)).alias("held_out"), F.floor(row / BLOCK_ROWS).alias("block"), (row % ROUNDS).alias("round"),
+        ).mapInArrow(_with_ids(ranks), "doc_id long, text string, held_out boolean, block long, round long, ids array<int>"),
         "parts",
     )
-    words = work.parquet(parts.mapInArrow(_block_words, "block long, word long, times long"), "words")
+    words = work.parquet(parts.select("block", "held_out", "text").mapInArrow(_block_words, "block long, word long, times long"), "words")
     totals = words.groupBy("word").agg(F.sum("times").alias("times"))
     tokens, distinct = totals.agg(F.coalesce(F.sum("times"), F.lit(0)), F.expr("count_if(times > 0)")).first()
     learned = parts.where("NOT held_out").count()
     tokens, distinct = tokens + learned, distinct + (learned > 0)
-    sample = parts.where("NOT held_out").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MODEL_SAMPLE).select("text").toPandas()["text"]
-    model = AttentionModel().fit([ids for _, _, data, offsets in slices(pa.array(sample, pa.string())) for ids in subwords(data, offsets, ranks)], IDS)
-    ranks, model = (docs.sparkSession.sparkContext.broadcast(x) for x in (ranks, model))
+    model = docs.sparkSession.sparkContext.broadcast(train_model(parts.where("NOT held_out")))
     bottom = np.log10(tokens + distinct + 1)
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -118,7 +202,7 @@ def score_documents(docs: DataFrame, held_out: Column, work: Workspace, tokenize
             n_tokens.append(np.bincount(row, minlength=size) + 1)
             n_known.append(np.bincount(row, count > 0, size) + (learned > 0))
             base.append(np.bincount(row, np.log10(count + 1), size) + np.log10(learned + 1) - n_tokens[-1] * bottom)
-            scores.append(model.value.score(subwords(data, offsets, ranks.value)))
+            scores.append(model.value.score(list(block["ids"].iloc[first:end])))
         join = lambda x: np.concatenate([np.zeros(0), *x])
         return pd.DataFrame(
             {
@@ -128,6 +212,6 @@ def score_documents(docs: DataFrame, held_out: Column, work: Workspace, tokenize
         )
 
     known = words.select("block", "word").join(totals.withColumnRenamed("times", "total"), "word")
-    return parts.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+    return parts.drop("round").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
