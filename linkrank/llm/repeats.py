@@ -220,12 +220,29 @@ def _merge(passages: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[first], "start": start[first], "stop": start[last] + 1})
 
 
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each row that meet or overlap, so that few are left."""
+    for batch in batches:
+        counts, starts, stops = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for spans in batch.column(1):
+            start, stop = (spans.values.field(i).to_numpy() for i in (0, 1))
+            order = np.argsort(start)
+            start, stop = start[order], np.maximum.accumulate(stop[order])
+            new = np.append(True, start[1:] > stop[:-1])
+            starts.append(start[new])
+            stops.append(stop[np.append(new[1:], True)])
+            counts.append(len(starts[-1]))
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (starts, stops)], ["start", "stop"])
+        ends = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+        yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, pairs)], names=["id", "spans"])
+
+
 def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataFrame:
     """Where each document repeats a passage of ``length`` bytes found anywhere else, itself included.
 
     ``docs`` has ``doc_id``, which must not repeat, and ``text``, read as UTF-8 bytes.
-    Returns ``doc_id`` and ``spans``, an array of ``(start, stop)`` in bytes that may
-    overlap and is in no order, for the documents that have any.  Null texts, texts
+    Returns ``doc_id`` and ``spans``, an array of ``(start, stop)`` in bytes, in
+    order and apart from each other, for the documents that have any.  Null texts, texts
     shorter than a passage and rows without a ``doc_id`` have none.
     """
     texts = docs.where("doc_id IS NOT NULL AND octet_length(text) >= %d" % length).select(
@@ -259,11 +276,12 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataF
         "found",
     )
     open_ = found.where("weight > 0")
+    # By passage, not by name: a common line shorter than a passage names many different ones.
     merges = max(1, -(-open_.count() // MERGE_ROWS))
-    merged = open_.groupBy(F.pmod(F.xxhash64("name"), F.lit(merges))).applyInPandas(_merge, "id long, start long, stop long")
+    merged = open_.groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(merges))).applyInPandas(_merge, "id long, start long, stop long")
     spans = found.where("weight = 0").select("id", "start", "stop").union(merged)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", (F.col("stop") + length - 1).alias("stop"))).alias("spans"))
-    spans = work.parquet(spans, "spans")
+    spans = work.parquet(spans.mapInArrow(_join_spans, "id long, spans array<struct<start: long, stop: long>>"), "spans")
     copied = behind.join(spans.withColumnRenamed("id", "first"), "first").select("id", "spans")
     return spans.union(copied).withColumnRenamed("id", "doc_id")
 
