@@ -32,16 +32,17 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_lines``, lines with a word, and ``n_dup_lines``, those equal to
-    an earlier one; ``n_repeat_words``, words inside a run of three words that occurs
+    an earlier one, white space included; ``n_repeat_words``, words inside a run of three words that occurs
     twice or more in the text, found by 64-bit hashes.  A null text counts as empty,
     and every count of it is 0.
     """
     names = docs.columns
-    text = F.btrim(F.coalesce("text", F.lit("")), F.lit(SEPARATORS))
+    whole = F.coalesce("text", F.lit(""))
+    text = F.btrim(whole, F.lit(SEPARATORS))
     found = docs.select(
         *names,
         F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, SEPARATOR, -1)).alias("__words"),
-        F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD)).alias("__lines"),
+        F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(WORD)).alias("__lines"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).alias("__symbols"),
     )
     found = found.withColumn(
