@@ -2,7 +2,7 @@
 
 It predicts subword ids in two steps: the class of the next id from the ids before it,
 by attention, and the id within its class by how often it occurs.  So a softmax runs
-over some dozens of classes, not over the whole vocabulary.
+over 256 classes, not over the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-WINDOW, STRIDE = 16, 8
-TRAITS, WIDTH, CLASSES = 24, 24, 64
+WINDOW, STRIDE = 64, 32
+TRAITS, WIDTH, CLASSES = 24, 24, 256
 #: Windows in one step of learning: some 2,000 predicted ids.
 BATCH = 2048 // STRIDE
 #: Neighbours that tell ids apart: the most common ids, and one for all others; on each side.
@@ -48,7 +48,9 @@ def token_traits(counts: np.ndarray, near: np.ndarray, rng: np.random.Generator)
         return np.zeros((size, TRAITS), np.float32), group
     axes = np.linalg.eigh((near * counts[:, None].astype(np.float32)).T @ near)[1][:, ::-1][:, :TRAITS]
     traits = near @ axes
-    traits *= 1 / np.maximum(traits[seen].std(0), 1e-3)
+    # Around their mean: a large common part would tie the attention to a single place.
+    traits = (traits - traits[seen].mean(0)) / np.maximum(traits[seen].std(0), 1e-3)
+    traits[counts == 0] = 0
     centres = traits[np.argsort(-counts, kind="stable")[: min(CLASSES, len(seen))]].copy()
     for _ in range(12):
         distance = (centres**2).sum(1) - 2 * traits[seen] @ centres.T

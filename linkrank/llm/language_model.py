@@ -202,7 +202,7 @@ def score_documents(docs: DataFrame, held_out: Column, work: Workspace, tokenize
             n_tokens.append(np.bincount(row, minlength=size) + 1)
             n_known.append(np.bincount(row, count > 0, size) + (learned > 0))
             base.append(np.bincount(row, np.log10(count + 1), size) + np.log10(learned + 1) - n_tokens[-1] * bottom)
-            scores.append(model.value.score(list(block["ids"].iloc[first:end])))
+            scores.append(model.value.score(subwords(data, offsets, ranks.value)))
         join = lambda x: np.concatenate([np.zeros(0), *x])
         return pd.DataFrame(
             {
@@ -212,6 +212,6 @@ def score_documents(docs: DataFrame, held_out: Column, work: Workspace, tokenize
         )
 
     known = words.select("block", "word").join(totals.withColumnRenamed("times", "total"), "word")
-    return parts.drop("round").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+    return parts.drop("round", "ids").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -3,9 +3,11 @@
 import random
 from statistics import median
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from linkrank.llm import language_model
+from linkrank.llm.attention import AttentionModel
 
 
 def test_language_model_learns_from_every_training_document(spark, work):
@@ -21,3 +23,14 @@ def test_language_model_learns_from_every_training_document(spark, work):
     found = {r["doc_id"]: r["score"] for r in language_model.score_documents(frame, F.col("doc_id") >= 9000, work).collect()}
     scores = [found[9000 + i] for i in range(len(rare + absent))]
     assert median(scores[: len(rare)]) > median(scores[len(rare) :]) + 1
+
+
+def test_attention_reaches_over_thirty_ids_back():
+    rng = np.random.default_rng(3)
+    model = AttentionModel().fit([rng.integers(0, 50, 200) for _ in range(20)], 50, steps=20)
+    text = rng.integers(0, 50, 150)
+    last = lambda ids: np.diff(model.score([ids[:-1], ids]))[0]
+    for place in range(len(text) - 32, len(text) - 1):
+        other = text.copy()
+        other[place] = (other[place] + 1) % 50
+        assert abs(last(other) - last(text)) > 1e-9
