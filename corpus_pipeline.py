@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)``.  All but the last return the columns
 of ``docs``; ``run`` writes what each returns to the shared checkpoint folder, so a
-lost executor never costs an earlier stage.
+lost executor never costs an earlier stage.  A ``doc_id`` may be null or repeat: stages
+tell rows apart by their place in ``docs``, a written table that reads the same each time.
 """
 
 from __future__ import annotations
@@ -14,25 +15,42 @@ from linkrank.llm import jaccard, mixing, packing, quality, repeats
 from linkrank.workspace import Workspace
 
 
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The rows with their number for a ``doc_id``."""
+    return rows.drop("doc_id").withColumnRenamed(ROW, "doc_id")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    judged = quality.judge_quality(docs, labels, Workspace(spark, "quality"))
-    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows, labels = _numbered(docs), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    labels = labels.join(rows.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    judged = quality.judge_quality(_by_row(rows), labels, Workspace(spark, "quality"))
+    return rows.join(judged.where("NOT kept").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = jaccard.similar_documents(docs, Workspace(spark, "jaccard"), width=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = jaccard.similar_documents(_by_row(rows), Workspace(spark, "jaccard"), width=5, percent=80)
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select("doc_id", ROW), ROW)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 200 bytes that occur more than once; drop documents of which nothing is left."""
-    left = repeats.without_repeats(docs, Workspace(spark, "repeats"), whole_characters=True)
-    changed = left.where("n_removed > 0").select("doc_id", F.decode("kept", "UTF-8").alias("__text"))
+    rows = _numbered(docs)
+    left = repeats.without_repeats(_by_row(rows), Workspace(spark, "repeats"), whole_characters=True)
+    changed = left.where("n_removed > 0").select(F.col("doc_id").alias(ROW), F.decode("kept", "UTF-8").alias("__text"))
     text = F.coalesce("__text", "text")
-    cut = docs.join(changed, "doc_id", "left").where("__text IS NULL OR trim(__text) <> ''")
+    cut = rows.join(changed, ROW, "left").where("__text IS NULL OR trim(__text) <> ''")
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return cut.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 

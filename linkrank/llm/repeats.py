@@ -240,13 +240,13 @@ def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataFrame:
     """Where each document repeats a passage of ``length`` bytes found anywhere else, itself included.
 
-    ``docs`` has ``doc_id``, which must not repeat, and ``text``, read as UTF-8 bytes.
-    Returns ``doc_id`` and ``spans``, an array of ``(start, stop)`` in bytes, in
-    order and apart from each other, for the documents that have any.  Null texts, texts
-    shorter than a passage and rows without a ``doc_id`` have none.
+    ``docs`` has ``row``, a number of its own for each row, and ``text``, read as UTF-8 bytes.
+    Returns ``row`` and ``spans``, an array of ``(start, stop)`` in bytes, in
+    order and apart from each other, for the documents that have any.  Null texts and
+    texts shorter than a passage have none.
     """
-    texts = docs.where("doc_id IS NOT NULL AND octet_length(text) >= %d" % length).select(
-        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")
+    texts = docs.where("octet_length(text) >= %d" % length).select(
+        F.col("row").alias("id"), F.col("text").cast("string").alias("text")
     )
     named = work.parquet(texts.mapInArrow(_namer(length), "id long, a long, b long, names array<long>, inner array<long>"), "names")
     behind = stand_ins(named, work, "behind")
@@ -283,7 +283,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataF
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", (F.col("stop") + length - 1).alias("stop"))).alias("spans"))
     spans = work.parquet(spans.mapInArrow(_join_spans, "id long, spans array<struct<start: long, stop: long>>"), "spans")
     copied = behind.join(spans.withColumnRenamed("id", "first"), "first").select("id", "spans")
-    return spans.union(copied).withColumnRenamed("id", "doc_id")
+    return spans.union(copied).withColumnRenamed("id", "row")
 
 
 def _remover(whole_characters: bool):
@@ -323,9 +323,12 @@ def without_repeats(docs: DataFrame, work: Workspace, length: int = 200, whole_c
     Returns ``doc_id``, ``kept`` (the remaining bytes), ``n_removed`` (bytes) and
     ``n_spans`` (removed runs).  With ``whole_characters``, no character is cut in two,
     so ``kept`` is valid UTF-8.  See ``repeated_spans`` for what counts as a repeat.
+    Rows are told apart by their place, so a ``doc_id`` may be null or repeat.
     """
-    spans = repeated_spans(docs, work, length)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
+    rows = work.parquet(rows, "rows")
+    spans = repeated_spans(rows, work, length)
     return (
-        docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
+        rows.join(spans, "row", "left").drop("row")
         .mapInArrow(_remover(whole_characters), "doc_id long, kept binary, n_removed long, n_spans long")
     )
