@@ -57,9 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix asks for; one taken in part counts whole from half on."""
-    taken = mixing.mix_sources(docs, Workspace(spark, "mixing"))
-    times = taken.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("__times"))
-    return docs.join(times.where("__times > 0").dropDuplicates(["doc_id"]), "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
+    rows = _numbered(docs)
+    taken = mixing.mix_sources(rows, Workspace(spark, "mixing"), row=ROW)
+    times = taken.select(ROW, F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("__times"))
+    return rows.join(times.where("__times > 0"), ROW).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -107,6 +107,7 @@ def mix_sources(
     repeats: int = 3,
     seed: int = 17,
     sources: Column | None = None,
+    row: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes: one row per row of ``docs``.
 
@@ -120,12 +121,14 @@ def mix_sources(
     those where the seeded draw reaches the target, usually one per source, a part.
     ``taken`` never exceeds ``repeats`` times ``size``.  Reruns agree.  A null or empty
     text has size 0 and gives nothing.  Rows with one ``doc_id`` are drawn together.
+    ``row`` may name a column to return as well, to tell such rows apart.
     """
     spark = docs.sparkSession
+    names = ["doc_id"] if row is None else ["doc_id", row]
     own = F.array("source") if sources is None else F.array_sort(F.array_distinct(sources))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STEPS * STEPS))
     sized = work.parquet(
-        docs.select("doc_id", own.alias("sources"), word_count("text").alias("size"))
+        docs.select(*names, own.alias("sources"), word_count("text").alias("size"))
         .withColumns({"pattern": F.to_json("sources"), "step": F.floor(draw / STEPS), "fine": draw % STEPS}),
         "sizes",
     )
@@ -164,5 +167,5 @@ def mix_sources(
         .otherwise(0)
     )
     return sized.join(ends, "pattern").select(
-        "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size") + part).cast("long").alias("taken")
+        *names, "size", "source_size", "target", (F.col("passes") * F.col("size") + part).cast("long").alias("taken")
     )

@@ -34,3 +34,9 @@ def test_stages_tell_rows_of_one_id_apart(spark, scratch):
     assert sorted(map(tuple, corpus_pipeline.keep_one_of_each(spark, docs, "").collect())) == sorted(rows[:4])
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
     assert sorted(map(tuple, cut)) == sorted([(1, _some(2, 90), "a"), (1, "short", "a"), (2, _some(4, 90), "a")])
+
+
+def test_mix_takes_rows_without_an_id(spark, scratch):
+    rows = [(None, _some(i, 40), "a") for i in range(5)] + [(7, _some(9, 40), "a"), (7, _some(10, 40), "a")]
+    mixed = corpus_pipeline.mix_to_weights(spark, _table(spark, scratch, rows), "").collect()
+    assert {tuple(r) for r in mixed} == set(rows)
