@@ -22,20 +22,19 @@ SIDES = 2 * (COMMON + 1)
 
 
 def neighbour_columns(counts: np.ndarray) -> np.ndarray:
-    """The column of ``count_neighbours`` that each id counts in."""
+    """The column of ``neighbour_places`` that each id counts in."""
     column = np.full(len(counts), COMMON)
     common = np.argsort(-counts, kind="stable")[:COMMON]
     column[common] = np.arange(len(common))
     return column
 
 
-def count_neighbours(near: np.ndarray, ids: np.ndarray, lengths: np.ndarray, column: np.ndarray) -> None:
-    """Add to ``near``, ``SIDES`` counts for each id, what stands before and after it in texts laid end to end."""
+def neighbour_places(ids: np.ndarray, lengths: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Where each neighbour counts, of ``SIDES`` places for each id, in texts laid end to end."""
     joined = np.ones(len(ids), bool)
     joined[np.cumsum(lengths)[lengths > 0] - 1] = False
     left, right = ids[:-1][joined[:-1]].astype(np.int64), ids[1:][joined[:-1]].astype(np.int64)
-    np.add.at(near, right * SIDES + column[left], 1)
-    np.add.at(near, left * SIDES + COMMON + 1 + column[right], 1)
+    return np.concatenate((right * SIDES + column[left], left * SIDES + COMMON + 1 + column[right]))
 
 
 def token_traits(counts: np.ndarray, near: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +71,7 @@ class AttentionModel:
     """One attention layer over windows of ``WINDOW`` ids.
 
     It begins with how often each id occurs and next to which others (``near``, see
-    ``count_neighbours``), and then learns from texts given as arrays of ids.
+    ``neighbour_places``), and then learns from texts given as arrays of ids.
     """
 
     def begin(self, counts: np.ndarray, near: np.ndarray, seed: int = 5) -> AttentionModel:
@@ -91,8 +90,8 @@ class AttentionModel:
     def fit(self, texts: list[np.ndarray], size: int, steps: int = 400) -> AttentionModel:
         """Learn from texts that fit in memory, of ids below ``size``."""
         ids, lengths = np.concatenate([np.zeros(0, np.int64), *texts]), np.array([len(t) for t in texts], np.int64)
-        counts, near = np.bincount(ids, minlength=size), np.zeros(size * SIDES, np.int64)
-        count_neighbours(near, ids, lengths, neighbour_columns(counts))
+        counts = np.bincount(ids, minlength=size)
+        near = np.bincount(neighbour_places(ids, lengths, neighbour_columns(counts)), minlength=size * SIDES)
         self.begin(counts, near)
         passes = -(-steps // max(1, -(-len(self.windows(texts, size)[0]) // BATCH)))
         for part in range(4):

@@ -14,18 +14,19 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from copy import copy
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.attention import BATCH, SIDES, STRIDE, AttentionModel, count_neighbours, neighbour_columns
+from linkrank.llm.attention import BATCH, SIDES, STRIDE, AttentionModel, neighbour_columns, neighbour_places
 from linkrank.llm.text import lists, prefix_sums, slices, span_hashes, word_spans
 from linkrank.workspace import Workspace
 
@@ -38,12 +39,16 @@ LEARNER_STEPS, LEAST_STEPS = 150, 400
 UNIT = 1 << 20
 RANKS = "byte_bpe_50k.tiktoken"
 END, IDS = 50_256, 50_257
+#: White space that can stand inside a word, such as a no-break space.
+INNER_SPACE = re.compile(r"\s")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoder(ranks: bytes) -> tuple:
     """The tokenizer, and which ids begin with a space: the first of each word."""
+    import tiktoken  # only scoring needs it, and only on the executors
+
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     begins = np.zeros(IDS, bool)
     begins[[i for piece, i in table.items() if piece.startswith(b" ")]] = True
@@ -60,8 +65,15 @@ def subwords(data: np.ndarray, offsets: np.ndarray, ranks: bytes) -> list[np.nda
     hashes = span_hashes(prefix_sums(data, fold_case=True), starts, ends)
     _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     raw = data.tobytes()
-    ids = np.array(encoder.encode_ordinary("".join(" " + raw[starts[i] : ends[i]].lower().decode("utf-8", "replace") for i in first)), np.int64)
-    begin = np.flatnonzero(begins[ids]) if len(ids) else np.zeros(0, np.int64)
+    pieces = [" " + raw[starts[i] : ends[i]].lower().decode("utf-8", "replace") for i in first]
+    found, begin, total = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    # Words are encoded joined, as each begins with a space; one that holds white space itself goes alone.
+    for alone, run in groupby(pieces, lambda piece: INNER_SPACE.search(piece, 1) is not None):
+        for text in run if alone else ["".join(run)]:
+            found.append(np.array(encoder.encode_ordinary(text), np.int64))
+            begin.append(total + (np.zeros(1, np.int64) if alone else np.flatnonzero(begins[found[-1]])))
+            total += len(found[-1])
+    ids, begin = np.concatenate(found), np.concatenate(begin)
     size = np.diff(np.append(begin, len(ids)))
     counts = size[which]
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -106,12 +118,11 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
 
-def _sums(batches: Iterator[pa.RecordBatch], size: int, add: Callable) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(size, np.int64)
-    for batch in batches:
-        add(total, *_flat(batch))
-    at = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["at", "n"])
+def _counts(batches: Iterator[pa.RecordBatch], places: Callable) -> Iterator[pa.RecordBatch]:
+    """How often each place occurs in each batch."""
+    for batch in _small(batches, 4096):
+        at, n = np.unique(places(*_flat(batch)), return_counts=True)
+        yield pa.record_batch([pa.array(at.astype(np.int64)), pa.array(n.astype(np.int64))], names=["at", "n"])
 
 
 def _gather(parts: DataFrame, size: int) -> np.ndarray:
@@ -121,10 +132,6 @@ def _gather(parts: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def _count_ids(total: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
-    total += np.bincount(ids, minlength=len(total))
-
-
 def train_model(texts: DataFrame) -> AttentionModel:
     """An attention model of all ``texts``: ``ids``, and ``round``, the round that each is for.
 
@@ -132,9 +139,9 @@ def train_model(texts: DataFrame) -> AttentionModel:
     """
     spark = texts.sparkSession.sparkContext
     ids = texts.select("ids")
-    counts = _gather(ids.mapInArrow(lambda x: _sums(x, IDS, _count_ids), "at long, n long"), IDS)
+    counts = _gather(ids.mapInArrow(lambda x: _counts(x, lambda i, n: i), "at long, n long"), IDS)
     column = neighbour_columns(counts)
-    near = ids.mapInArrow(lambda x: _sums(x, IDS * SIDES, lambda total, i, n: count_neighbours(total, i, n, column)), "at long, n long")
+    near = ids.mapInArrow(lambda x: _counts(x, lambda i, n: neighbour_places(i, n, column)), "at long, n long")
     model = AttentionModel().begin(counts, _gather(near, IDS * SIDES))
     steps = int(counts.sum()) / (BATCH * STRIDE)
     passes = max(1, round(LEAST_STEPS / max(steps, ROUNDS)))

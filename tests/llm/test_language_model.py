@@ -1,13 +1,17 @@
 """What the attention model learns from, and how far back it looks."""
 
+import os
 import random
+import re
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from linkrank.llm import language_model
 from linkrank.llm.attention import AttentionModel
+from linkrank.llm.text import slices
 
 
 def test_language_model_learns_from_every_training_document(spark, work):
@@ -34,3 +38,22 @@ def test_attention_reaches_over_thirty_ids_back():
         other = text.copy()
         other[place] = (other[place] + 1) % 50
         assert abs(last(other) - last(text)) > 1e-9
+
+
+def test_words_of_unicode_white_space_keep_their_subwords():
+    """Made-up texts of words that consist of, or hold, spaces other than those between words."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.RANKS), "rb") as file:
+        ranks = file.read()
+    spaces = [chr(c) for c in range(0x80, 0x3100) if chr(c).isspace()]
+    texts = ["\xa0 \xa0\xa0", "", " ".join(spaces), "a b c\xa0 \x1c d", *[f"{s} x {s}{s} y{s}z" for s in spaces]]
+    for first, end, data, offsets in slices(pa.array(texts)):
+        together = language_model.subwords(data, offsets, ranks)
+        for i in range(first, end):
+            words = [w for w in re.split(r"[\x20\x09-\x0D]+", texts[i]) if w]
+            alone = [language_model.subwords(*_one(w), ranks)[0][:-1] for w in words]
+            assert together[i].tolist() == [*np.concatenate([np.zeros(0, int), *alone]).tolist(), language_model.END]
+
+
+def _one(word: str) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(word.encode(), np.uint8)
+    return data, np.array([0, len(data)])
