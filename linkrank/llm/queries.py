@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.local import small_table
-from linkrank.llm import jaccard, language_model, manifest, mixing, packing, quality, repeats, toxicity, url_rules, vectors
+from linkrank.llm import jaccard, language_model, line_quality, mixing, packing, quality, repeats, toxicity, url_rules, vectors
 from linkrank.workspace import Workspace
 
 #: Host, start of the path, and verdict.
@@ -58,6 +58,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by its lines, learned from the labelled documents of four folds out of five."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
+    scores = line_quality.score_quality(docs, line_quality.train(docs, labels), threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept."""
     judged = quality.judge_quality(
@@ -79,18 +88,3 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
-
-
-def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prove every document against one root, and check rows of which one in seven counts a character too many."""
-    docs = _table(spark, tables_dir, "documents")
-    digest = lambda n_chars: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
-    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
-    rows = docs.select(
-        F.col("doc_id").alias("id"), F.col("lang").alias("group"), digest(F.col("n_chars")).alias("leaf"),
-        F.when(altered, digest(F.col("n_chars").cast("long") + 1)).alias("presented"),
-    )
-    proved = manifest.merkle_manifest(rows, Workspace(spark, "manifest"))
-    return proved.select(
-        F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.siblings_digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified"
-    )
