@@ -16,6 +16,9 @@ DATASET_LINKS = {
     "commons": "<http://media.example.com/prop/outlink>",
 }
 
+# Leads from another name of an encyclo page to the page.
+ENCYCLO_REDIRECT = "<http://kb.example.org/ontology/redirectsTo>"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder of parquet tables ``tables_dir``."""

@@ -38,6 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class Workspace:
     """A fresh folder below the checkpoint root that belongs to one job run."""
 
