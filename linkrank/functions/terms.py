@@ -8,6 +8,8 @@ and makes writing a file a concatenation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,6 +100,11 @@ def decode_unicode_escapes(text: Column) -> Column:
     name none, and all others, stay as written.  Only strings with a backslash are
     split into tokens; all others pass through untouched.
     """
+    return _decoded(text, lambda token: token)
+
+
+def _decoded(text: Column, other: Callable[[Column], Column]) -> Column:
+    """The text with its unicode escapes decoded, and ``other`` applied to its other escapes and what lies between."""
     tokens = F.regexp_extract_all(text, F.lit("(?s)" + _ESCAPE_TOKENS), 0)
     decoded = F.transform(
         tokens,
@@ -105,11 +112,24 @@ def decode_unicode_escapes(text: Column) -> Column:
             t.rlike(f"^{_PAIR}$"), F.decode(F.unhex(F.concat(F.substring(t, 3, 4), F.substring(t, 9, 4))), "UTF-16BE")
         )
         .when(t.rlike(f"^(?:{_SHORT}|{_LONG})$"), F.decode(F.unhex(F.lpad(F.substring(t, 3, 8), 8, "0")), "UTF-32"))
-        .otherwise(t),
+        .otherwise(other(t)),
     )
     return F.when(text.contains("\\"), F.array_join(decoded, "")).otherwise(text)
 
 
+def _escaped_character(token: Column) -> Column:
+    """The character a two-character escape such as ``\\n`` names; others stay as written."""
+    names, characters = "tbnrf\"'\\", "\t\b\n\r\f\"'\\"
+    named = F.length(token) == 2
+    return F.when(named & token.rlike("^\\\\[tbnrf\"'\\\\]$"), F.translate(F.substring(token, 2, 1), names, characters)).otherwise(token)
+
+
+def literal_text(term: Column) -> Column:
+    """The text of a literal term, its escapes replaced by the characters they name; null for other terms."""
+    text = F.regexp_extract(term, '(?s)^"(.*)"', 1)
+    return F.when(is_literal(term), _decoded(text, _escaped_character))
+
+
 _LITERAL_PARTS = '(?s)^(".*")(' + LANG_TAG + "|\\^\\^" + IRI + ")?\\z"
 
 

@@ -237,18 +237,69 @@ class PropertyGraph:
     edges: DataFrame  # (src_id, dst_id, src, dst), one row per link triple
 
 
-def property_graph(triples: DataFrame, predicate: str, workspace) -> PropertyGraph:
-    """Number the link endpoints and express every link triple through the ids.
+#: Pages with more links to them than one in so many of all links are joined in parts.
+HOT_SHARE = 10_000
+
+
+def _joined_in_parts(links: DataFrame, term: str, pages: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join ``links`` with ``pages`` (``page`` and more) on column ``term``.
 
-    Ids are fixed by writing the vertex table once into ``workspace``, so both
-    joins (and any later reader) see the same numbering.
+    ``hot`` lists the pages that very many links have there, with the parts to split them
+    into: at most ``HOT_SHARE`` rows, so it may go to every task.
     """
-    numbered = link_endpoints(triples, predicate).withColumn("id", F.monotonically_increasing_id())
-    vertices = workspace.parquet(numbered, "vertices").select("id", "page")
-    links = link_triples(triples, predicate).select("s", "o")
-    edges = (
-        links.join(vertices.select(F.col("page").alias("s"), F.col("id").alias("src_id")), "s")
-        .join(vertices.select(F.col("page").alias("o"), F.col("id").alias("dst_id")), "o")
-        .select("src_id", "dst_id", F.col("s").alias("src"), F.col("o").alias("dst"))
-    )
-    return PropertyGraph(vertices, edges)
+    parts = F.coalesce("_parts", F.lit(1).cast("long"))
+    dealt = links.join(F.broadcast(hot.withColumnRenamed("page", term)), term, "left")
+    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64(*links.columns), parts)).drop("_parts")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part")
+    spread = pages.join(F.broadcast(hot), "page", "left").select(*pages.columns, every).withColumnRenamed("page", term)
+    return dealt.join(spread, [term, "_part"]).drop("_part")
+
+
+def _hot_pages(counts: DataFrame, side: str, links: int, part_links: int) -> DataFrame:
+    """Pages with more than ``part_links`` links on one side (``out`` or ``in``), and the parts that makes."""
+    least = max(part_links, links // HOT_SHARE)
+    return counts.where(F.col(side) > least).select("page", F.ceil(F.col(side) / least).alias("_parts"))
+
+
+def end_counts(links: DataFrame, source: str, target: str, name: str) -> DataFrame:
+    """``out`` and ``in``, the numbers of links from and to each end, in column ``name``; one scan."""
+    end = lambda column, out: F.struct(F.col(column).alias(name), F.lit(out).alias("from"))
+    ends = links.select(F.inline(F.array(end(source, True), end(target, False))))
+    return ends.groupBy(name).agg(F.count_if("from").alias("out"), F.count_if(~F.col("from")).alias("in"))
+
+
+def numbered_links(triples: DataFrame, predicate: str, workspace, part_links: int = 100_000) -> PropertyGraph:
+    """Number the link endpoints, and express every distinct link through the ids.
+
+    ``edges`` has ``copies`` beside the ids and terms.  The triples are read once, into a
+    written table of distinct links.  A page that a large share of all links point to, or
+    come from, is joined in parts of some ``part_links`` links, so no task holds them all.
+    """
+    links = workspace.parquet(link_triples(triples, predicate).groupBy("s", "o").agg(F.count(F.lit(1)).alias("copies")), "distinct-links")
+    counts = end_counts(links, "s", "o", "page")
+    vertices = workspace.parquet(counts.withColumn("id", F.monotonically_increasing_id()), "vertices")
+    count, pages = links.count(), vertices.select("id", "page")
+    edges = _joined_in_parts(links, "s", pages.withColumnRenamed("id", "src_id"), _hot_pages(vertices, "out", count, part_links))
+    edges = _joined_in_parts(edges, "o", pages.withColumnRenamed("id", "dst_id"), _hot_pages(vertices, "in", count, part_links))
+    return PropertyGraph(pages, edges.select("src_id", "dst_id", F.col("s").alias("src"), F.col("o").alias("dst"), "copies"))
+
+
+def link_contributions(triples: DataFrame, predicate: str, workspace, damping: float = 0.85, part_links: int = 100_000) -> DataFrame:
+    """``(src, dst, contribution)``: the rank each distinct link passes on after one classic step.
+
+    Degrees, ranks and links come from one scan, and the links of a hub are joined in parts.
+    """
+    links = workspace.parquet(edge_pairs(triples, predicate).distinct(), "distinct-links")
+    counts = workspace.parquet(end_counts(links, "src", "dst", "page"), "counts")
+    hot = _hot_pages(counts, "out", links.count(), part_links)
+    first = _joined_in_parts(links, "src", counts.select("page", "out"), hot).groupBy(F.col("dst").alias("page")).agg(F.sum(1 / F.col("out")).alias("mass"))
+    passed = (F.lit(1 - damping) + damping * F.coalesce("mass", F.lit(0.0))) / F.col("out")
+    shares = counts.where("out > 0").join(first, "page", "left").select("page", passed.alias("contribution"))
+    return _joined_in_parts(links, "src", shares, hot).select("src", "dst", "contribution")
+
+
+def property_graph(triples: DataFrame, predicate: str, workspace) -> PropertyGraph:
+    """Number the link endpoints and express every link triple through the ids, repeats kept."""
+    graph = numbered_links(triples, predicate, workspace)
+    repeated = graph.edges.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return PropertyGraph(graph.vertices, repeated.select("src_id", "dst_id", "src", "dst"))

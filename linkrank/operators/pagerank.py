@@ -142,6 +142,7 @@ class RankResult:
     trace: dict[int, list[StepStats]] = field(default_factory=dict)
     page_counts: dict[int, int] = field(default_factory=dict)
     link_stats: dict[int, dict[str, int]] = field(default_factory=dict)
+    unfinished: list[int] = field(default_factory=list)
 
 
 # Per-run statistics of a rank vector, in the field order of StepStats after ``step``.
@@ -162,7 +163,7 @@ def _metrics_needed(settings: RankRun, keep_trace: bool) -> set[str]:
     return wanted
 
 
-def _edge_buckets(spark: SparkSession, link_bytes: int, runs: int) -> int:
+def edge_buckets(spark: SparkSession, link_bytes: int, runs: int) -> int:
     """Buckets of the edge table, so that each step's join fills the cores and fits in their memory.
 
     A bucket meets the rank rows of every run, so the count grows with the size of
@@ -204,6 +205,7 @@ def rank_runs(
     keep_trace: bool = False,
     checkpoint_every: int = 1,
     link_stats: bool = False,
+    keep_unfinished: bool = False,
 ) -> RankResult:
     """Rank every job in one shared loop and return ``(run, page, rank, prev)``.
 
@@ -219,7 +221,8 @@ def rank_runs(
 
     ``prev`` is each page's rank one step before the final one (null when no
     step ran).  Raises :class:`ConvergenceError` when a stopping rule is not
-    met within ``max_iterations`` steps.
+    met within ``max_iterations`` steps.  With ``keep_unfinished``, such a run is
+    named in ``unfinished`` and has no ranks, and the others go on.
     """
     if not jobs:
         raise ValueError("no ranking runs given")
@@ -235,7 +238,7 @@ def rank_runs(
 
     ws = Workspace(spark, "rank")
     try:
-        return _rank(ws, jobs, hot_source_edges, keep_trace, checkpoint_every, link_stats)
+        return _rank(ws, jobs, hot_source_edges, keep_trace, checkpoint_every, link_stats, keep_unfinished)
     except BaseException:
         ws.release_tables()
         ws.remove("")
@@ -243,7 +246,13 @@ def rank_runs(
 
 
 def _rank(
-    ws: Workspace, jobs: list[RankJob], hot_source_edges: int, keep_trace: bool, checkpoint_every: int, link_stats: bool
+    ws: Workspace,
+    jobs: list[RankJob],
+    hot_source_edges: int,
+    keep_trace: bool,
+    checkpoint_every: int,
+    link_stats: bool,
+    keep_unfinished: bool,
 ) -> RankResult:
     """The shared loop of :func:`rank_runs`, with its tables in ``ws``."""
     spark, keys = ws.spark, [j.key for j in jobs]
@@ -260,7 +269,7 @@ def _rank(
     for frame in source_frames[1:]:
         groups = groups.unionByName(frame)
     groups = ws.parquet(groups, "links")
-    buckets = _edge_buckets(spark, ws.size("links"), len(jobs))
+    buckets = edge_buckets(spark, ws.size("links"), len(jobs))
     source_stats: dict[int, dict[str, int]] = {}
     if link_stats:
         # One row per link source (a triple table and predicate), a handful per call.
@@ -495,6 +504,7 @@ def _rank(
         return [stats_from(obs, first_step + i, run_keys) for i, obs in enumerate(observations)]
 
     finished_at: dict[int, int] = {}
+    unfinished: list[int] = []
     final_table: dict[int, str] = {}
     final_stats: dict[int, StepStats | None] = {}
     trace: dict[int, list[StepStats]] = {j.key: [] for j in jobs}
@@ -542,7 +552,10 @@ def _rank(
                     else:
                         reruns.setdefault(at, []).append(key)
                 elif settings[key].mode != "fixed" and at >= settings[key].max_iterations:
-                    raise ConvergenceError(f"run {key}: no convergence after {settings[key].max_iterations} steps")
+                    if not keep_unfinished:
+                        raise ConvergenceError(f"run {key}: no convergence after {settings[key].max_iterations} steps")
+                    active.remove(key)
+                    unfinished.append(key)
         for at, run_keys in sorted(reruns.items()):
             rerun_name = f"state-{at}-final-{len(final_table)}"
             chain(base, step + 1, at - step, run_keys, rerun_name)
@@ -566,6 +579,8 @@ def _rank(
         runs_here = [k for k, v in final_table.items() if v == table_name]
         part = spark.read.schema(STATE_SCHEMA).parquet(ws.path(table_name)).where(F.col("run").isin(runs_here))
         finals = part if finals is None else finals.unionByName(part)
+    if finals is None:
+        finals = small_table(spark, [], STATE_SCHEMA)
     factors = []
     for key in finished_at:
         factor = 1.0
@@ -597,6 +612,7 @@ def _rank(
         }
         if link_stats
         else {},
+        unfinished=unfinished,
     )
 
 

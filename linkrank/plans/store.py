@@ -14,8 +14,10 @@ from linkrank.functions.local import small_table
 from linkrank.functions.terms import CLASSIC_RANK_PREDICATE, NORMALIZED_RANK_PREDICATE, term_number
 from linkrank.operators import graph as G
 from linkrank.operators import results as R
+from linkrank.operators import search, structure
 from linkrank.operators.pagerank import RankJob, RankRun, rank_one, rank_runs
-from linkrank.plans.tables import STORE_HUB, STORE_LINK, store_triples
+from linkrank.operators.topics import topic_ranks
+from linkrank.plans.tables import STORE_HUB, STORE_LINK, store_triples, table
 from linkrank.sources.ntriples import read_ntriples, write_ntriples
 from linkrank.workspace import Workspace
 
@@ -104,29 +106,32 @@ def rank_family_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("classic_rank").isNotNull())
 
 
-# One classic step ------------------------------------------------------------
+def pagerank_personalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's closeness to each topic that has a seed page in the store; 0 where no links lead."""
+    seeds, work = table(spark, tables_dir, "topic_seeds"), Workspace(spark, "topics")
+    reached, pages = topic_ranks(store_triples(spark, tables_dir), STORE_LINK, seeds, work)
+    # Topics are names that people give: a short list, which every page takes along.
+    topics = [r["topic"] for r in reached.select("topic").distinct().orderBy("topic").collect()]
+    none = pages.select(F.explode(F.array(*map(F.lit, topics)).cast("array<string>")).alias("topic"), "page", F.lit(0.0).alias("rank"))
+    return reached.union(none).groupBy("topic", "page").agg(F.max("rank").alias("rank"))
 
 
-def _contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    triples = store_triples(spark, tables_dir)
-    r1 = rank_one(spark, triples, STORE_LINK, RankRun("classic", "fixed", iterations=1)).ranks
-    degree = G.out_degree(triples, STORE_LINK).select("src", "out_degree")
-    return (
-        G.distinct_edges(triples, STORE_LINK)
-        .join(degree, "src")
-        .join(r1.select(F.col("page").alias("src"), "rank"), "src")
-        .select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
-    )
+def label_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word of the page labels, its pages from highest to lowest classic rank."""
+    return search.label_index(store_triples(spark, tables_dir), pagerank_fixed(spark, tables_dir))
+
+
+# One classic step ------------------------------------------------------------
 
 
 def link_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank each distinct link passes on after one classic step: r_1(src) / out_degree(src)."""
-    return _contributions(spark, tables_dir)
+    return G.link_contributions(store_triples(spark, tables_dir), STORE_LINK, Workspace(spark, "contributions"))
 
 
 def incoming_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank flowing into each linked page along its in-links, after one classic step."""
-    return _contributions(spark, tables_dir).groupBy(F.col("dst").alias("page")).agg(F.sum("contribution").alias("mass"))
+    return link_contributions(spark, tables_dir).groupBy(F.col("dst").alias("page")).agg(F.sum("contribution").alias("mass"))
 
 
 def pagerank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +235,22 @@ def property_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.property_graph(store_triples(spark, tables_dir), STORE_LINK, ws).edges
 
 
+def link_bowtie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of pages that reach each other, and where every page lies relative to the largest."""
+    return structure.link_regions(store_triples(spark, tables_dir), STORE_LINK, Workspace(spark, "regions"))
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The triangles around each page, and how closely its neighbours are linked."""
+    return structure.triangle_counts(store_triples(spark, tables_dir), STORE_LINK, Workspace(spark, "triangles"))
+
+
+def harmonic_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pages lead to each page within three links, and how near all of them are; estimates."""
+    found = structure.harmonic_centrality(store_triples(spark, tables_dir), STORE_LINK, Workspace(spark, "distances"))
+    return found.select("page", F.col("within").alias("within_3"), "harmonic")
+
+
 def labelled_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized 10-step ranks, computed on page ids, with their page terms."""
     result = rank_one(spark, store_triples(spark, tables_dir), STORE_LINK, NORMALIZED_10)

@@ -1,7 +1,7 @@
 """Page ids, page roles and graph sizes over a few triples."""
 
 from linkrank.operators import graph as G
-from linkrank.operators.pagerank import _edge_buckets
+from linkrank.operators.pagerank import edge_buckets
 from linkrank.plans import store
 from linkrank.workspace import Workspace
 
@@ -58,8 +58,8 @@ def test_labelled_ranks_are_the_normalized_ranks(spark, data_dir):
     assert all(abs(r["rank"] - plain[r.page]) <= 1e-9 * plain[r.page] for r in labelled)
 
 
-def test_edge_buckets_follow_cores_size_and_runs(spark):
+def testedge_buckets_follow_cores_size_and_runs(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert _edge_buckets(spark, 1, 1) == 1
-    assert _edge_buckets(spark, 8 << 20, 1) == cores
-    assert _edge_buckets(spark, 64 << 30, 3) == 2 * _edge_buckets(spark, 64 << 30, 1) > 1000
+    assert edge_buckets(spark, 1, 1) == 1
+    assert edge_buckets(spark, 8 << 20, 1) == cores
+    assert edge_buckets(spark, 64 << 30, 3) == 2 * edge_buckets(spark, 64 << 30, 1) > 1000

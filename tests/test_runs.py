@@ -1,10 +1,13 @@
 """Requested runs: every valid request is ranked, reported and written where it asks."""
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
 from test_pagerank import LINK, ROWS, _classic, _normalized
 
-from linkrank.plans.runs import execute_runs
+from linkrank.plans import dumps, runs
+from linkrank.plans.runs import execute_runs, trace_runs
 from linkrank.sources.ntriples import read_ntriples
 
 RUN_SCHEMA = (
@@ -29,8 +32,12 @@ def _rank_of(o):
 
 def test_execute_runs_reports_and_writes(spark, scratch):
     triples = spark.createDataFrame(ROWS, "s string, p string, o string")
-    runs = spark.createDataFrame(REQUESTS, RUN_SCHEMA)
-    best = execute_runs(spark, runs, {"store": triples}, output_root=scratch)
+    requests = spark.createDataFrame(REQUESTS, RUN_SCHEMA)
+    done = execute_runs(spark, requests, {"store": triples}, output_root=scratch)
+    best = done.top
+    assert sorted(map(tuple, done.report.collect())) == [
+        (11, "ranked", None), (12, "ranked", None), (13, "ranked", None), (14, "invalid", "iterations")
+    ]
     got = {}
     for r in best.collect():
         got.setdefault(r.run_id, []).append((r.position, r.page, r.rank))
@@ -79,3 +86,36 @@ def test_dataset_job_counts_match_graph_counts(spark):
     assert report.counts == {n: direct[n] for n in ("pages", "subjects", "link_triples")}
     assert report.steps == {"classic": 2, "normalized": 2}
     assert report.top.count() == 6
+
+
+def test_a_run_that_never_settles_leaves_the_others(spark, monkeypatch):
+    """Three steps are too few for the made-up request with the small tolerance."""
+    given = runs.settings_of
+    monkeypatch.setattr(runs, "settings_of", lambda row: replace(given(row), max_iterations=3))
+    triples = spark.createDataFrame(ROWS, "s string, p string, o string")
+    requests = [(1, "store", PRED, "classic", "tolerance", None, 1e-9, False, 2, None, WHEN), REQUESTS[0][:9] + (None, WHEN)]
+    done = execute_runs(spark, spark.createDataFrame(requests, RUN_SCHEMA), {"store": triples})
+    assert {r.run_id for r in done.top.collect()} == {11}
+    assert sorted(map(tuple, done.report.collect())) == [(1, "unfinished", None), (11, "ranked", None)]
+
+
+def test_trace_follows_every_step(spark):
+    triples = spark.createDataFrame(ROWS, "s string, p string, o string")
+    requests = [REQUESTS[0], REQUESTS[3], (15, "store", PRED, "normalized", "tolerance", None, 0.01, None, 3, None, WHEN)]
+    trace = {}
+    for r in trace_runs(spark, spark.createDataFrame(requests, RUN_SCHEMA), {"store": triples}).orderBy("run_id", "step").collect():
+        trace.setdefault(r.run_id, []).append(r)
+    assert set(trace) == {11, 15}
+    for k, row in enumerate(trace[11], 1):
+        now, before = _classic(ROWS, steps=k)[0], _classic(ROWS, steps=k - 1)[0] if k > 1 else dict.fromkeys(_classic(ROWS, steps=1)[0], 1.0)
+        moved = [abs(now[p] - before[p]) for p in now]
+        assert (row.step, row.max_delta, row.l1_delta, row.rank_sum) == pytest.approx((k, max(moved), sum(moved), sum(now.values())))
+    last = trace[15][-1]
+    assert (last.max_delta, last.l1_delta) == (0, 0) and last.rank_sum == trace[15][-2].rank_sum and trace[15][-2].max_delta > 0
+
+
+def test_a_malformed_line_fails_a_ranking_unless_skipped(spark, data_dir):
+    settings = dumps.RankRun("classic", "fixed", iterations=1), dumps.RankRun("normalized", "fixed", iterations=1)
+    with pytest.raises(Exception, match="malformed N-Triples line"):
+        dumps.rank_dump(spark, str(data_dir / "sf0.001"), "encyclo", *settings)
+    assert dumps.rank_dump(spark, str(data_dir / "sf0.001"), "encyclo", *settings, on_error="skip").top.count() > 0
