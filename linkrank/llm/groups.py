@@ -77,4 +77,6 @@ def stand_ins(rows: DataFrame, work: Workspace, name: str) -> DataFrame:
     met = shared_keys(rows.select(digest.alias("key"), "id")).select("id").distinct()
     equal = work.parquet(rows.join(met, "id"), f"{name}-equal")
     firsts = equal.groupBy("a", "b").agg(F.min("id").alias("first"))
-    return work.parquet(equal.join(firsts, ["a", "b"]).where("id <> first").select("id", "first").distinct(), name)
+    found = work.parquet(equal.join(firsts, ["a", "b"]).where("id <> first").select("id", "first").distinct(), name)
+    work.remove(f"{name}-equal")
+    return found

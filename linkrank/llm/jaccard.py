@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.groups import components, shared_keys, stand_ins
-from linkrank.llm.text import lists, mix, prefix_sums, slices, span_hashes, word_spans
+from linkrank.llm.text import lists, mix, prefix_sums, short_batches, slices, span_hashes, word_spans
 from linkrank.workspace import Workspace
 
 #: A band holds sizes from one bound to this many times it.
 BAND = 1.4
 #: Rounds that test a block's documents against one of them, before the rest meet in pairs.
-CENTRE_ROUNDS = 4
+CENTRE_ROUNDS = 2
 #: Blocks of a fine sketch for each shingle in which linked documents may differ.
 FINE = 8
 
@@ -157,30 +157,40 @@ def _fine_blocks(width: int, percent: int):
     return blocks
 
 
-def _open_pairs(members: DataFrame, texts: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
-    """``(a, b)`` of different components that share one of their rarest fine blocks.
+def _rare_blocks(ids: DataFrame, texts: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
+    """``(key, id, lone)``: the rarest fine blocks of each id that others have as well.
 
-    ``members`` has ``id`` and ``component``.  Within a block, the largest component is
-    not paired with itself, so a large group costs one row for each of its members and
-    each outsider that comes near it.
+    ``lone`` counts the blocks that no other document has: the fewer, the more typical it is.
     """
     fine = work.parquet(
-        texts.toDF("id", "text").join(members.select("id"), "id").mapInArrow(
-            _fine_blocks(width, percent), "id long, sketch long, need long, key long"
-        ),
+        texts.toDF("id", "text").join(ids, "id").mapInArrow(_fine_blocks(width, percent), "id long, sketch long, need long, key long"),
         "fine",
     )
     times = fine.groupBy("key").agg(F.count("*").alias("times"))
     # Equal rows of a document share a rank, so repeats do not use up what it needs.
-    rarest = F.dense_rank().over(Window.partitionBy("id", "sketch").orderBy("times", "key"))
-    taken = fine.join(times, "key").withColumn("rank", rarest).where("rank <= need AND times > 1")
-    taken = work.parquet(taken.join(members, "id").select("key", "id", "component").distinct(), "taken")
+    own = Window.partitionBy("id", "sketch")
+    ranked = fine.join(times, "key").select(
+        "key", "id", "need", "times", F.dense_rank().over(own.orderBy("times", "key")).alias("rank"), F.count_if(F.col("times") == 1).over(own).alias("lone")
+    )
+    taken = ranked.where("rank <= need AND times > 1").groupBy("key", "id").agg(F.min("lone").alias("lone"))
+    taken = work.parquet(taken, "taken")
+    work.remove("fine")
+    return taken
+
+
+def _open_pairs(taken: DataFrame) -> DataFrame:
+    """``(a, b)`` of different components that share one of their rarest fine blocks.
+
+    ``taken`` has ``key``, ``id`` and ``component``.  Within a block, the largest component
+    is not paired with itself, so a large group costs one row for each of its members and
+    each outsider that is still open.
+    """
     largest = (
         taken.groupBy("key", "component").agg(F.count("*").alias("n"))
         .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
         .where("components > 1").select("key", "largest")
     )
-    outside = taken.join(largest, "key").where("component <> largest").withColumnRenamed("id", "a")
+    outside = taken.join(largest, "key").where("component <> largest").select("key", F.col("id").alias("a"), "component", "largest")
     other = taken.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
     return outside.join(other, "key").where("component <> other AND (other = largest OR a < b)").select("a", "b")
 
@@ -212,6 +222,11 @@ def similar_documents(docs: DataFrame, work: Workspace, width: int = 5, percent:
     Null texts and texts without words link with nothing.  Rows without a ``doc_id``
     are left out.  A ``doc_id`` that occurs with several texts links through each.
     """
+    with short_batches(work.spark):
+        return _similar_documents(docs, work, width, percent)
+
+
+def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = work.parquet(
         texts.mapInArrow(_sketches(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "sketches"
@@ -219,39 +234,45 @@ def similar_documents(docs: DataFrame, work: Workspace, width: int = 5, percent:
     # Documents with one and the same set stand behind the first of them.
     sets = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("id"), F.col("set_a").alias("a"), F.col("set_b").alias("b"))
     behind = stand_ins(sets, work, "behind")
-
     met = shared_keys(sketches.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id")))
-    active = work.parquet(
-        met.join(behind, "id", "left").select("key", F.coalesce("first", "id").alias("id")).distinct(), "met"
-    )
-    links, verify = behind.select(F.col("id").alias("a"), F.col("first").alias("b")), _verifier(width, percent)
-    known = None
-    for turn in range(CENTRE_ROUNDS + 1):
+    active = work.parquet(met.join(behind, "id", "left").select("key", F.coalesce("first", "id").alias("id")).distinct(), "met")
+    sizes = work.parquet(sketches.select("doc_id", "n_shingles"), "sizes")
+    work.remove("sketches")
+
+    links, known, taken = behind.select(F.col("id").alias("a"), F.col("first").alias("b")), None, None
+    last = CENTRE_ROUNDS + 1
+    for turn in range(last + 1):
         # A block is settled once its documents are in one component.
         at = active.withColumn("component", F.col("id")) if known is None else active.join(
             known.withColumnRenamed("component", "known"), "id", "left"
-        ).select("key", "id", F.coalesce("known", "id").alias("component"))
-        open_ = at.groupBy("key").agg(
-            F.min_by("id", F.xxhash64("id")).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low <> high").select("key", "centre")
-        rest = work.parquet(at.join(open_, "key"), f"open-{turn}")
+        ).select(*active.columns, F.coalesce("known", "id").alias("component"))
+        # The blocks' centres are any documents at first, and then the most typical ones.
+        order = F.xxhash64("id") if taken is None else F.struct("lone", "id")
+        open_ = at.groupBy("key").agg(F.min_by("id", order).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
+        rest = work.parquet(at.join(open_.where("low <> high").select("key", "centre"), "key"), f"open-{turn}")
+        if turn:
+            work.remove(f"open-{turn - 1}")
         if rest.isEmpty():
             break
-        if turn < CENTRE_ROUNDS:
-            pairs = rest.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-            active = rest.where("id <> centre").select("key", "id")
+        if turn == last:
+            pairs = _open_pairs(rest)
         else:
-            pairs = _open_pairs(rest.select("id", "component").distinct(), texts, work, width, percent)
+            near = rest.join(rest.where("id = centre").select("key", F.col("component").alias("own")).distinct(), "key")
+            pairs = near.where("component <> own").select(F.col("centre").alias("a"), F.col("id").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = work.parquet(
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"),
+            .select("a", "b", "text_a", "text_b").mapInArrow(_verifier(width, percent), "a long, b long"),
             f"links-{turn}",
         )
         links = links.union(found)
         known = components(links, work, f"components-{turn}")
+        if turn < CENTRE_ROUNDS - 1:
+            active = rest.where("id <> centre").select("key", "id")
+        elif taken is None:
+            active = taken = _rare_blocks(rest.select("id").distinct(), texts, work, width, percent)
     if known is None:
         known = components(links, work, "components")
-    return sketches.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    return sizes.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

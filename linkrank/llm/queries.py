@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = toxicity.score_toxicity(docs, toxicity.train(docs.join(labels, "doc_id")), threshold=0.3)
+    scores = toxicity.score_toxicity(docs, toxicity.train(docs, labels, Workspace(spark, "toxicity")), threshold=0.3)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.groups import shared_keys, stand_ins
 from linkrank.llm.suffixes import common_prefixes, suffix_array
-from linkrank.llm.text import lists, prefix_sums, slices, span_hashes
+from linkrank.llm.text import lists, prefix_sums, short_batches, slices, span_hashes
 from linkrank.workspace import Workspace
 
 #: Bytes of the substrings whose hashes name a passage.
 GRAM = 32
 #: Bytes of text in one suffix array, and passages in one merge.
-SHARD_BYTES = 2 << 20
-MERGE_ROWS = 500_000
+SHARD_BYTES = 1 << 20
+MERGE_ROWS = 250_000
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -243,8 +243,14 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataF
     ``docs`` has ``row``, a number of its own for each row, and ``text``, read as UTF-8 bytes.
     Returns ``row`` and ``spans``, an array of ``(start, stop)`` in bytes, in
     order and apart from each other, for the documents that have any.  Null texts and
-    texts shorter than a passage have none.
+    texts shorter than a passage have none.  Tables are removed as soon as the next is
+    written, so few lie on disk at a time.
     """
+    with short_batches(work.spark):
+        return _repeated_spans(docs, work, length)
+
+
+def _repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
     texts = docs.where("octet_length(text) >= %d" % length).select(
         F.col("row").alias("id"), F.col("text").cast("string").alias("text")
     )
@@ -270,11 +276,14 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataF
         ),
         "parts",
     )
+    work.remove("names")
+    work.remove("met")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = work.parquet(
         parts.repartitionByRange(partitions, "route", "id", "start").sortWithinPartitions("route", "id", "start").mapInArrow(_searcher(length), FOUND),
         "found",
     )
+    work.remove("parts")
     open_ = found.where("weight > 0")
     # By passage, not by name: a common line shorter than a passage names many different ones.
     merges = max(1, -(-open_.count() // MERGE_ROWS))
@@ -282,6 +291,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataF
     spans = found.where("weight = 0").select("id", "start", "stop").union(merged)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", (F.col("stop") + length - 1).alias("stop"))).alias("spans"))
     spans = work.parquet(spans.mapInArrow(_join_spans, "id long, spans array<struct<start: long, stop: long>>"), "spans")
+    work.remove("found")
     copied = behind.join(spans.withColumnRenamed("id", "first"), "first").select("id", "spans")
     return spans.union(copied).withColumnRenamed("id", "row")
 

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.samples import labelled_sample
 from linkrank.llm.text import lists, mix, prefix_sums, slices, span_hashes, word_spans
+from linkrank.workspace import Workspace
 
 #: Names of groups; within a line, each may stand for any other.
 IDENTITY_TERMS = (
@@ -105,26 +107,23 @@ class _Rows:
         return np.bincount(self.column, by_row[self.row], self.width)
 
 
-def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, fairness: float = 10.0, steps: int = 300) -> Model:
-    """Fit the model to rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def train(docs: DataFrame, labels: DataFrame, work: Workspace, per_class: int = SAMPLE_PER_CLASS, fairness: float = 10.0, steps: int = 300) -> Model:
+    """Fit the model to ``docs`` (``doc_id``, ``text``) by ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
-    At most ``per_class`` rows of each class are used, chosen by a hash of the id.
-    Without rows of both classes, every text gets the share of toxic rows, or 0.5.
+    At most ``per_class`` ids of each class are used, chosen by a hash of the id.
+    Without labels of both classes, every text gets the score of the class there is, or 0.5.
     Texts stay on the executors; the driver gets the numbers of the chosen features.
     """
-    rows = labelled.where("toxic IN (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("long").alias("toxic"))
-    totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     empty = Model(np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS), 0.0)
+    sample, totals = labelled_sample(docs.withColumn("doc_id", F.col("doc_id").cast("long")), labels, "toxic", per_class)
     if len(totals) < 2:
         empty.bias = {0: -4.0, 1: 4.0}.get(next(iter(totals), None), 0.0)
         return empty
-    part = lambda value: rows.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-    bags = part(0).union(part(1)).repartition(-(-per_class // 250), "doc_id").mapInArrow(
-        _bags, "doc_id long, toxic long, bag array<long>, lost array<long>, added array<long>"
-    )
+    bags = work.parquet(sample.mapInArrow(_bags, "doc_id long, toxic long, bag array<long>, lost array<long>, added array<long>"), "bags")
 
     # The features that tell most: the log odds of being in a toxic text, in standard errors.
-    n_clean, n_toxic = (min(totals[value], per_class) for value in (0, 1))
+    used = {r["toxic"]: r["count"] for r in bags.groupBy("toxic").count().collect()}
+    n_clean, n_toxic = used.get(0, 0), used.get(1, 0)
     counts = bags.select("toxic", F.explode("bag").alias("feature")).groupBy("feature").agg(
         (F.sum("toxic") + 0.5).alias("t"), (F.sum(1 - F.col("toxic")) + 0.5).alias("c")
     )
@@ -146,6 +145,9 @@ def train(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, fairness: floa
     truth = sample["toxic"].to_numpy(np.float64)
     x, lost, added = (_Rows(list(sample[name]), len(chosen)) for name in ("bag", "lost", "added"))
 
+    if len(np.unique(truth)) < 2:  # the labels of one class belong to no document
+        empty.bias = 4.0 * (2 * truth[0] - 1) if len(truth) else 0.0
+        return empty
     share = truth.mean()
     true_share = totals[1] / (totals[0] + totals[1])
     weight = np.where(truth == 1, true_share / share, (1 - true_share) / (1 - share))

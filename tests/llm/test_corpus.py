@@ -112,12 +112,13 @@ def test_conversations_read_back(spark):
     assert {r["conv_id"]: r["n_turns"] for r in conversation_digests(frame).collect()} == {1: 3, 2: 1, 3: 1}
 
 
-def test_toxicity_learns_words_and_not_groups(spark):
+def test_toxicity_learns_words_and_not_groups(spark, work):
     rnd = random.Random(4)
     plain = lambda: " ".join(f"w{rnd.randrange(60)}" for _ in range(30))
     # Invented labels under which one group is named in toxic texts only.
     docs = [(i, f"{plain()} {'nastyword women' if i % 4 == 0 else 'men'}", int(i % 4 == 0)) for i in range(800)]
-    model = toxicity.train(spark.createDataFrame(docs, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"), work)
     tests = [(0, f"{plain()} Nastywords"), (1, f"{plain()} women"), (2, plain()), (3, None), (4, "")]
     found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()}
     assert found == {0: 1, 1: 0, 2: 0, 3: 0, 4: 0}
