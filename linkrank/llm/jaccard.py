@@ -235,7 +235,10 @@ def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: in
     sets = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("id"), F.col("set_a").alias("a"), F.col("set_b").alias("b"))
     behind = stand_ins(sets, work, "behind")
     met = shared_keys(sketches.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id")))
-    active = work.parquet(met.join(behind, "id", "left").select("key", F.coalesce("first", "id").alias("id")).distinct(), "met")
+    # An id with several texts still links through the others, so it keeps its own place.
+    several = sketches.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("texts")).where("texts > 1")
+    replaced = behind.join(several, "id", "left_anti")
+    active = work.parquet(met.join(replaced, "id", "left").select("key", F.coalesce("first", "id").alias("id")).distinct(), "met")
     sizes = work.parquet(sketches.select("doc_id", "n_shingles"), "sizes")
     work.remove("sketches")
 

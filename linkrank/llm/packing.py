@@ -2,9 +2,9 @@
 
 Documents are dealt into shards of bounded size by a hash, and each shard is packed
 on its own: longest first, each piece into the fullest open sequence it fits.  Where
-none fits, the permitted length that costs least per word it can be filled with is
-opened.  At the end each sequence is cut to the shortest permitted length that
-holds its contents.
+none fits, all permitted lengths compete: each is filled on trial with the longest
+pieces still to come, and the one that costs least per word placed is opened.  At the
+end each sequence is cut to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -31,14 +31,32 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int]) -> tuple[list[int], l
     """Pack ``sizes``, given longest first; return each piece's sequence and offset, and the sequences' lengths.
 
     Open sequences are kept by their free space, and a bit set of the spaces in use
-    finds the smallest one that is large enough.
+    finds the smallest one that is large enough.  Another holds the sizes still to come.
     """
     lengths = sorted(lengths)
     free: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     in_use, filled, opened = 0, [], []
     places, offsets = [], []
-    left = sum(sizes)
+    to_come = [0] * (lengths[-1] + 1)
     for size in sizes:
+        to_come[size] += 1
+    ahead = sum(1 << size for size, count in enumerate(to_come) if count)
+
+    def filled_with(room: int) -> int:
+        """Words of the pieces to come that go into ``room``, the longest first."""
+        total, most = 0, room
+        while room and (fits := ahead & ((2 << min(room, most)) - 1)):
+            size = fits.bit_length() - 1
+            times = min(to_come[size], room // size)
+            total, room, most = total + times * size, room - times * size, size - 1
+            if not most:
+                break
+        return total
+
+    for size in sizes:
+        to_come[size] -= 1
+        if not to_come[size]:
+            ahead ^= 1 << size
         above = in_use >> size
         if above:
             room = size + (above & -above).bit_length() - 1
@@ -46,14 +64,13 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int]) -> tuple[list[int], l
             if not free[room]:
                 in_use ^= 1 << room
         else:
-            room = min((x for x in lengths if x >= size), key=lambda x: length_cost(x) / max(1, min(x, left)))
+            room = min((x for x in lengths if x >= size), key=lambda x: length_cost(x) / (size + filled_with(x - size)))
             place = len(filled)
             filled.append(0)
             opened.append(room)
         places.append(place)
         offsets.append(filled[place])
         filled[place] += size
-        left -= size
         room -= size
         if room:
             free[room].append(place)

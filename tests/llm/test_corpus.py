@@ -11,7 +11,7 @@ from linkrank.llm import language_model, toxicity
 from linkrank.llm.attention import AttentionModel
 from linkrank.llm.chat import conversation_digests, format_conversations, read_turns, unescape
 from linkrank.llm.mixing import mix_sources, route
-from linkrank.llm.packing import pack_documents
+from linkrank.llm.packing import LENGTHS, best_fit, length_cost, pack_documents
 from linkrank.llm.quality import judge_quality, text_counts
 from linkrank.llm.template import compile_template
 from linkrank.llm.url_rules import judge_urls
@@ -94,6 +94,32 @@ def test_packing_places_every_word_once(spark):
         assert end <= length
 
 
+@pytest.mark.parametrize("kinds", [(257,), (300,), (513,), (1025, 257, 300), tuple(range(1, 900, 7))])
+def test_longer_sequences_are_opened_where_they_cost_less(kinds):
+    rnd = random.Random(5)
+    sizes = sorted((rnd.choice(kinds) for _ in range(3000)), reverse=True)
+    places, offsets, opened = best_fit(sizes, LENGTHS)
+    used = np.bincount(places, sizes)
+    assert all(length == min(x for x in LENGTHS if x >= n) for length, n in zip(opened, used, strict=True))
+    order = np.lexsort((offsets, places))
+    ends = np.array(offsets)[order] + np.array(sizes)[order]
+    assert all(b == 0 or a == b for a, b in zip(ends, np.array(offsets)[order][1:]))
+
+    # Always the shortest length that fits the piece, the pieces placed in the same way.
+    rooms, shortest = [], []
+    for size in sizes:
+        fits = [i for i, room in enumerate(rooms) if room >= size]
+        if not fits:
+            shortest.append(min(x for x in LENGTHS if x >= size))
+            rooms.append(shortest[-1])
+            fits = [len(rooms) - 1]
+        rooms[min(fits, key=rooms.__getitem__)] -= size
+    cost = lambda lengths: sum(map(length_cost, lengths))
+    assert cost(opened) <= cost(shortest) * 1.001
+    if len(kinds) < 4:
+        assert cost(opened) < cost(shortest) * 0.97
+
+
 def test_template_rejects_what_it_does_not_know():
     for source in ("{{ a() }}", "{% for x in y %}", "{% exec %}", "{{ a | missing }}"):
         with pytest.raises(ValueError):

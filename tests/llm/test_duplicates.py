@@ -130,3 +130,11 @@ def test_distant_relatives_of_a_large_group_match_brute_force(spark, work):
     assert len(found) == len(docs)
     assert len(set(root.values())) > 20
     assert {r["doc_id"]: r["component_id"] for r in found} == root
+
+
+def test_an_id_links_through_each_of_its_texts(spark, work):
+    words = lambda start: [str(start + i) for i in range(200)]
+    other = words(5000)
+    docs = [(0, " ".join(words(0))), (5, " ".join(words(0))), (5, " ".join(other)), (9, " ".join(other[:-1] + ["x"])), (12, "alone here")]
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string"), work).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, 5: 0, 9: 0, 12: 12} and len(found) == len(docs)
