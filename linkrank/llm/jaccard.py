@@ -8,10 +8,11 @@ in at most ``d`` shingles, for a ``d`` that follows from their size; with more t
 therefore joined on their blocks, within bands of similar size, and what meets there
 is verified on the whole shingle sets.
 
-Blocks that many documents share are tested against a few centres first.  What stays
-open gets finer sketches, of which each document joins on its ``d + 1`` rarest blocks:
-two linked documents have one of those in common as well.  A distant relative of a
-large group differs from it in more blocks than that, and so never meets the group.
+Blocks that many documents share are tested against a centre first.  What stays open
+gets the finest sketch there is, a block for each shingle, and joins on its rarest
+ones.  Where the first shingle that two documents share comes late in both, counted
+from the rarest, too few are left for a link.  A distant relative of a large group
+has many shingles of its own, which come first, and so never meets the group.
 """
 
 from __future__ import annotations
@@ -21,19 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.groups import components, shared_keys, stand_ins
 from linkrank.llm.text import lists, mix, prefix_sums, short_batches, slices, span_hashes, word_spans
 from linkrank.workspace import Workspace
 
-#: A band holds sizes from one bound to this many times it.
+#: A band holds sizes from one bound to at least this many times it.
 BAND = 1.4
-#: Rounds that test a block's documents against one of them, before the rest meet in pairs.
-CENTRE_ROUNDS = 2
-#: Blocks of a fine sketch for each shingle in which linked documents may differ.
-FINE = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,36 +58,31 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return rows[new], hashes[new]
 
 
-def _bands(sizes: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(np.maximum(sizes, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
+def _band(percent: int) -> float:
+    """How many times its beginning a band ends; linked documents are never more than one band apart."""
+    return max(BAND, 100.1 / percent)
 
 
 def _differ(band: int, percent: int) -> int:
     """Most shingles in which two linked documents can differ, neither larger than the band's end."""
-    return int(2 * (BAND ** (band + 1) + 1) * (100 - percent) / (100 + percent))
+    return int(2 * (_band(percent) ** (band + 1) + 1) * (100 - percent) / (100 + percent))
 
 
-def sketch_keys(
-    rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int, fine: int = 0
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, join key, band and need of every block that holds a shingle, for each band the document can link in.
-
-    The need is how many of a document's blocks of that band, whichever order all
-    documents take them in, surely hold one that a linked document takes too.
-    ``fine`` asks for that many blocks per differing shingle instead of just enough.
+def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and join key of every block that holds a shingle, for each band the document can link in.
 
     A document links within its own band and, near the band's end, with the next.
     A document with too few blocks in use for the pigeonhole argument also gets the
     keys of its empty blocks; they can only meet those of another such document.
     """
     found = []
-    own = _bands(sizes)
+    own = np.floor(np.log(np.maximum(sizes, 1)) / math.log(_band(percent)) + 1e-9).astype(np.int64)
     for up in (0, 1):
         band = own + up
-        reaches = (sizes > 0) & ((up == 0) | (sizes * 100 + 100 >= percent * BAND ** band.astype(float)))
+        reaches = (sizes > 0) & ((up == 0) | (sizes * 100 + 100 >= percent * _band(percent) ** band.astype(float)))
         for b in np.unique(band[reaches]):
             differ = _differ(int(b), percent)
-            blocks = 1 if differ == 0 else fine * (differ + 1) or math.ceil(1.15 * (differ + 1)) + 4
+            blocks = 1 if differ == 0 else math.ceil(1.15 * (differ + 1)) + 4
             member = reaches & (band == b)
             pick = member[rows]
             r, h = rows[pick], hashes[pick]
@@ -101,17 +93,14 @@ def sketch_keys(
             start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
             parity, place = np.bitwise_xor.reduceat(h, start), place[start]
             in_use = np.bincount(place // blocks, minlength=len(sizes))
-            need = np.where(in_use <= differ, blocks, differ + 1)
             few = np.flatnonzero(member & (in_use <= differ))
             if len(few):
                 every = (few[:, None] * blocks + np.arange(blocks)).ravel()
                 empty = np.setdiff1d(every, place, assume_unique=True)
                 place, parity = np.concatenate((place, empty)), np.concatenate((parity, np.zeros(len(empty), np.uint64)))
-            row = place // blocks
-            keys = mix(parity + mix((place % blocks + (int(b) << 32)).astype(np.uint64)))
-            found.append((row, keys, np.full(len(row), b), need[row]))
+            found.append((place // blocks, mix(parity + mix((place % blocks + (int(b) << 32)).astype(np.uint64)))))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -126,7 +115,7 @@ def _sketches(width: int, percent: int):
                     start = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
                     whole[0, rows[start]] = np.bitwise_xor.reduceat(hashes, start)
                     whole[1, rows[start]] = np.add.reduceat(mix(hashes), start)
-                at, keys, _, _ = sketch_keys(rows, hashes, sizes, percent)
+                at, keys = sketch_keys(rows, hashes, sizes, percent)
                 order = np.argsort(at, kind="stable")
                 yield pa.record_batch(
                     [
@@ -142,57 +131,83 @@ def _sketches(width: int, percent: int):
     return sketch
 
 
-def _fine_blocks(width: int, percent: int):
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles(width: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
                 rows, hashes = shingle_sets(data, offsets, width)
                 whole = np.zeros(end - first, np.uint64)
                 np.bitwise_xor.at(whole, rows, hashes)
-                at, keys, band, need = sketch_keys(rows, hashes, np.bincount(rows, minlength=end - first), percent, FINE)
-                sketch = mix(whole[at] + band.astype(np.uint64)).view(np.int64)
-                columns = [batch.column(0).slice(first, end - first).take(pa.array(at)), *map(pa.array, (sketch, need, keys.view(np.int64)))]
-                yield pa.record_batch(columns, names=["id", "sketch", "need", "key"])
+                sizes = np.bincount(rows, minlength=end - first)
+                columns = [whole[rows].view(np.int64), sizes[rows], hashes.view(np.int64)]
+                yield pa.record_batch(
+                    [batch.column(0).slice(first, end - first).take(pa.array(rows)), *map(pa.array, columns)], names=["id", "whole", "size", "key"]
+                )
 
-    return blocks
+    return shingles
 
 
-def _rare_blocks(ids: DataFrame, texts: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
-    """``(key, id, lone)``: the rarest fine blocks of each id that others have as well.
+def _rare_shingles(ids: DataFrame, texts: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
+    """``(key, id, size, reach, lone)``: the rarest shingles of each id that others have as well.
 
-    ``lone`` counts the blocks that no other document has: the fewer, the more typical it is.
+    ``size`` is the document's and ``reach`` the largest size of a document that it can
+    link with if this is the first shingle they share, from the rarest on.  ``lone``
+    counts the shingles that no other document has: the fewer, the more typical it is.
     """
-    fine = work.parquet(
-        texts.toDF("id", "text").join(ids, "id").mapInArrow(_fine_blocks(width, percent), "id long, sketch long, need long, key long"),
-        "fine",
+    every = work.parquet(
+        texts.toDF("id", "text").join(ids, "id").mapInArrow(_shingles(width), "id long, whole long, size long, key long"), "shingles"
+    )
+    times = every.groupBy("key").agg(F.count("*").alias("times"))
+    # Equal rows of a document share a rank, so repeats do not use up what it can reach.
+    own = Window.partitionBy("id", "whole")
+    ranked = every.join(times, "key").select(
+        "key", "id", "size", "times", F.dense_rank().over(own.orderBy("times", "key")).alias("rank"), F.count_if(F.col("times") == 1).over(own).alias("lone")
     )
-    times = fine.groupBy("key").agg(F.count("*").alias("times"))
-    # Equal rows of a document share a rank, so repeats do not use up what it needs.
-    own = Window.partitionBy("id", "sketch")
-    ranked = fine.join(times, "key").select(
-        "key", "id", "need", "times", F.dense_rank().over(own.orderBy("times", "key")).alias("rank"), F.count_if(F.col("times") == 1).over(own).alias("lone")
+    # Sets of s and t shingles link from (s + t) * percent / (100 + percent) common ones on.
+    reach = F.expr(f"(size - rank + 1) * {100 + percent} div {percent} - size")
+    taken = ranked.withColumn("reach", reach).where(f"times > 1 AND 100 * reach >= {percent} * size").groupBy("key", "id").agg(
+        F.min("size").alias("size"), F.max("reach").alias("reach"), F.min("lone").alias("lone")
     )
-    taken = ranked.where("rank <= need AND times > 1").groupBy("key", "id").agg(F.min("lone").alias("lone"))
-    taken = work.parquet(taken, "taken")
-    work.remove("fine")
-    return taken
+    taken = work.parquet(taken, "rare")
+    work.remove("shingles")
+    # Who reaches nobody's size through a shingle does not meet the others there.
+    least = taken.groupBy("key").agg(F.min("size").alias("least"), F.count("*").alias("n")).where("n > 1").select("key", "least")
+    return taken.join(least, "key").where("reach >= least").drop("least")
+
 
+def _unsettled(rows: DataFrame, known: DataFrame | None, order: Column) -> DataFrame:
+    """Rows ``(key, id, ...)`` of keys whose ids are not all in one component, with ``component`` and the key's ``centre``."""
+    if known is None:
+        at = rows.withColumn("component", F.col("id"))
+    else:
+        at = rows.join(known.withColumnRenamed("component", "known"), "id", "left").select(*rows.columns, F.coalesce("known", "id").alias("component"))
+    keys = at.groupBy("key").agg(F.min_by("id", order).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return at.join(keys.where("low <> high").select("key", "centre"), "key")
+
+
+def _centre_pairs(rest: DataFrame) -> DataFrame:
+    """``(a, b)``: each key's centre and every document there of another component."""
+    own = rest.where("id = centre").select("key", F.col("component").alias("own")).distinct()
+    return rest.join(own, "key").where("component <> own").select(F.col("centre").alias("a"), F.col("id").alias("b"))
 
-def _open_pairs(taken: DataFrame) -> DataFrame:
-    """``(a, b)`` of different components that share one of their rarest fine blocks.
 
-    ``taken`` has ``key``, ``id`` and ``component``.  Within a block, the largest component
-    is not paired with itself, so a large group costs one row for each of its members and
-    each outsider that is still open.
+def _open_pairs(rest: DataFrame) -> DataFrame:
+    """``(a, b)`` of different components that share one of their rarest shingles within reach.
+
+    Within a shingle, the largest component is not paired with itself, so a large group
+    costs one row for each of its members and each outsider that is still open.
     """
     largest = (
-        taken.groupBy("key", "component").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"))
-        .where("components > 1").select("key", "largest")
+        rest.groupBy("key", "component").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    )
+    outside = rest.join(largest, "key").where("component <> largest").select(
+        "key", "largest", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "reach")]
     )
-    outside = taken.join(largest, "key").where("component <> largest").select("key", F.col("id").alias("a"), "component", "largest")
-    other = taken.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    return outside.join(other, "key").where("component <> other AND (other = largest OR a < b)").select("a", "b")
+    other = rest.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "size", "reach")])
+    apart = F.expr("component_a <> component_b AND (component_b = largest OR id_a < id_b)")
+    met = outside.join(other, "key").where(apart).where("size_a <= reach_b AND size_b <= reach_a")
+    return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def _verifier(width: int, percent: int):
@@ -242,39 +257,24 @@ def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: in
     sizes = work.parquet(sketches.select("doc_id", "n_shingles"), "sizes")
     work.remove("sketches")
 
-    links, known, taken = behind.select(F.col("id").alias("a"), F.col("first").alias("b")), None, None
-    last = CENTRE_ROUNDS + 1
-    for turn in range(last + 1):
-        # A block is settled once its documents are in one component.
-        at = active.withColumn("component", F.col("id")) if known is None else active.join(
-            known.withColumnRenamed("component", "known"), "id", "left"
-        ).select(*active.columns, F.coalesce("known", "id").alias("component"))
-        # The blocks' centres are any documents at first, and then the most typical ones.
-        order = F.xxhash64("id") if taken is None else F.struct("lone", "id")
-        open_ = at.groupBy("key").agg(F.min_by("id", order).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
-        rest = work.parquet(at.join(open_.where("low <> high").select("key", "centre"), "key"), f"open-{turn}")
-        if turn:
-            work.remove(f"open-{turn - 1}")
-        if rest.isEmpty():
-            break
-        if turn == last:
-            pairs = _open_pairs(rest)
-        else:
-            near = rest.join(rest.where("id = centre").select("key", F.col("component").alias("own")).distinct(), "key")
-            pairs = near.where("component <> own").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose whole shingle sets are as similar as asked."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = work.parquet(
-            pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verifier(width, percent), "a long, b long"),
-            f"links-{turn}",
-        )
-        links = links.union(found)
-        known = components(links, work, f"components-{turn}")
-        if turn < CENTRE_ROUNDS - 1:
-            active = rest.where("id <> centre").select("key", "id")
-        elif taken is None:
-            active = taken = _rare_blocks(rest.select("id").distinct(), texts, work, width, percent)
-    if known is None:
+        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        return work.parquet(both.mapInArrow(_verifier(width, percent), "a long, b long"), name)
+
+    links = behind.select(F.col("id").alias("a"), F.col("first").alias("b"))
+    any_one, typical = F.xxhash64("id"), F.struct("lone", "id")
+    met = work.parquet(_unsettled(active, None, any_one), "blocks")
+    links = links.union(linked(_centre_pairs(met), "links-blocks"))
+    known = components(links, work, "components-blocks")
+    open_ids = work.parquet(_unsettled(met.select("key", "id"), known, any_one).select("id").distinct(), "open")
+    if not open_ids.isEmpty():
+        rare = work.parquet(_rare_shingles(open_ids, texts, work, width, percent), "reaching")
+        links = links.union(linked(_centre_pairs(_unsettled(rare, known, typical)), "links-centres"))
+        known = components(links, work, "components-centres")
+        rest = work.parquet(_unsettled(rare, known, typical), "rest")
+        links = links.union(linked(_open_pairs(rest), "links-rest"))
         known = components(links, work, "components")
     return sizes.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

@@ -11,6 +11,7 @@ from linkrank.llm import repeats
 from linkrank.llm.jaccard import similar_documents
 from linkrank.llm.suffixes import common_prefixes, suffix_array
 from linkrank.llm.vectors import similar_vectors
+from linkrank.workspace import Workspace
 
 
 def smallest_reachable(ids, links):
@@ -53,6 +54,25 @@ def test_similar_documents_match_brute_force(spark, work):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_relatives_of_a_group_link_as_brute_force_says(spark, work):
+    rnd = random.Random(3)
+    base, docs = [f"w{i}" for i in range(150)], []
+    for i in range(120):
+        copy = list(base)
+        for _ in range(rnd.randrange(7)):
+            at = rnd.randrange(len(copy))
+            copy[at : at + rnd.choice([0, 1, 1, 2])] = [f"own{rnd.randrange(10**6)}"]
+        docs.append((i, " ".join(copy)))
+    sets = {i: shingles(t, 4) for i, t in docs}
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for percent in (55, 85):
+        links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+        root = smallest_reachable(sets, links)
+        part = Workspace(spark, f"relatives-{percent}")
+        assert {r["doc_id"]: r["component_id"] for r in similar_documents(frame, part, 4, percent).collect()} == root
+    assert len(set(root.values())) > 1
+
+
 def test_similar_documents_of_an_empty_table(spark, work):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string"), work).count() == 0
 
