@@ -8,6 +8,9 @@ in at most ``d`` shingles, for a ``d`` that follows from their size; with more t
 therefore joined on their blocks, within bands of similar size, and what meets there
 is verified on the whole shingle sets.
 
+A pair first has to pass the bits of both: every shingle flips one bit, so more unequal
+bits than linked documents have differing shingles rule a link out.
+
 Blocks that many documents share are tested against a centre first.  What stays open
 gets the finest sketch there is, a block for each shingle, and joins on its rarest
 ones.  Where the first shingle that two documents share comes late in both, counted
@@ -104,6 +107,36 @@ def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def parity_bits(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each row a power of two of bits, at least two for each of its shingles, which each flip one."""
+    widths = 8 << np.ceil(np.log2(np.maximum(sizes, 4) / 4)).astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(widths)))
+    flipped = ends[rows] + (mix(hashes ^ np.uint64(0x5A5A5A5A)) & (widths[rows] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits(np.bincount(flipped, minlength=ends[-1]).astype(np.uint8) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(bits)])
+
+
+def unequal_bits(a: bytes, b: bytes) -> int:
+    """Unequal bits of two documents, the longer folded to the length of the shorter; never more than their differing shingles."""
+    a, b = sorted((a, b), key=len)
+    length, x = len(b), int.from_bytes(b, "little")
+    while length > len(a):
+        length //= 2
+        x = (x >> 8 * length) ^ (x & ((1 << 8 * length) - 1))
+    return (x ^ int.from_bytes(a, "little")).bit_count()
+
+
+def _close_enough(percent: int):
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), strict=True)
+            unequal = np.array([unequal_bits(a, b) for a, b in both], np.int64)
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(unequal * (100 + percent) <= total * (100 - percent)))
+
+    return close
+
+
 def _sketches(width: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +157,9 @@ def _sketches(width: int, percent: int):
                         pa.array(whole[0].view(np.int64)),
                         pa.array(whole[1].view(np.int64)),
                         lists(np.bincount(at, minlength=end - first), keys[order].view(np.int64)),
+                        parity_bits(rows, hashes, sizes),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "keys"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "bits"],
                 )
 
     return sketch
@@ -244,7 +278,7 @@ def similar_documents(docs: DataFrame, work: Workspace, width: int = 5, percent:
 def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = work.parquet(
-        texts.mapInArrow(_sketches(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "sketches"
+        texts.mapInArrow(_sketches(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"), "sketches"
     )
     # Documents with one and the same set stand behind the first of them.
     sets = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("id"), F.col("set_a").alias("a"), F.col("set_b").alias("b"))
@@ -253,22 +287,31 @@ def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: in
     # An id with several texts still links through the others, so it keeps its own place.
     several = sketches.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("texts")).where("texts > 1")
     replaced = behind.join(several, "id", "left_anti")
-    active = work.parquet(met.join(replaced, "id", "left").select("key", F.coalesce("first", "id").alias("id")).distinct(), "met")
-    sizes = work.parquet(sketches.select("doc_id", "n_shingles"), "sizes")
+    active = work.parquet(met.join(replaced, "id", "left_anti"), "met")
+    sizes = work.parquet(sketches.select("doc_id", "n_shingles", "bits"), "sizes")
     work.remove("sketches")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose whole shingle sets are as similar as asked."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-        return work.parquet(both.mapInArrow(_verifier(width, percent), "a long, b long"), name)
+        pairs = pairs.join(sizes.toDF("a", "n_a", "bits_a"), "a").join(sizes.toDF("b", "n_b", "bits_b"), "b")
+        close = work.parquet(pairs.mapInArrow(_close_enough(percent), "a long, b long").distinct(), f"{name}-close")
+        # Only the texts that these pairs need move on.
+        ends = work.parquet(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-ends")
+        held = work.parquet(texts.toDF("id", "text").join(ends, "id"), f"{name}-texts")
+        both = close.join(held.toDF("a", "text_a"), "a").join(held.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        found = work.parquet(both.mapInArrow(_verifier(width, percent), "a long, b long"), name)
+        work.remove(f"{name}-texts")
+        return found
 
     links = behind.select(F.col("id").alias("a"), F.col("first").alias("b"))
     any_one, typical = F.xxhash64("id"), F.struct("lone", "id")
     met = work.parquet(_unsettled(active, None, any_one), "blocks")
     links = links.union(linked(_centre_pairs(met), "links-blocks"))
+    work.remove("met")
     known = components(links, work, "components-blocks")
     open_ids = work.parquet(_unsettled(met.select("key", "id"), known, any_one).select("id").distinct(), "open")
+    work.remove("blocks")
     if not open_ids.isEmpty():
         rare = work.parquet(_rare_shingles(open_ids, texts, work, width, percent), "reaching")
         links = links.union(linked(_centre_pairs(_unsettled(rare, known, typical)), "links-centres"))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from linkrank.llm import repeats
-from linkrank.llm.jaccard import similar_documents
+from linkrank.llm.jaccard import parity_bits, similar_documents, unequal_bits
 from linkrank.llm.suffixes import common_prefixes, suffix_array
 from linkrank.llm.vectors import similar_vectors
 from linkrank.workspace import Workspace
@@ -73,6 +73,19 @@ def test_relatives_of_a_group_link_as_brute_force_says(spark, work):
     assert len(set(root.values())) > 1
 
 
+def test_unequal_bits_never_exceed_differing_shingles():
+    rnd = np.random.default_rng(5)
+    for size in (1, 3, 40, 900):
+        for changed in (0, 1, size // 3, size):
+            a = np.unique(rnd.integers(0, 2**63, size, dtype=np.uint64))
+            b = np.concatenate((a[changed:], np.unique(rnd.integers(0, 2**63, 2 * changed, dtype=np.uint64))))
+            rows, sizes = np.repeat([0, 1], [len(a), len(b)]), np.array([len(a), len(b)])
+            bits = parity_bits(rows, np.concatenate((a, b)), sizes).to_pylist()
+            differing = len(set(a.tolist()) ^ set(b.tolist()))
+            assert unequal_bits(*bits) <= differing
+            assert (unequal_bits(*bits) > 0) or differing < 10
+
+
 def test_similar_documents_of_an_empty_table(spark, work):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string"), work).count() == 0
 
