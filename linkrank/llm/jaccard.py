@@ -71,14 +71,17 @@ def _differ(band: int, percent: int) -> int:
     return int(2 * (_band(percent) ** (band + 1) + 1) * (100 - percent) / (100 + percent))
 
 
-def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row and join key of every block that holds a shingle, for each band the document can link in.
 
+    The third array says for each document how many of these keys any document that it
+    links with has as well, at the least.
+
     A document links within its own band and, near the band's end, with the next.
     A document with too few blocks in use for the pigeonhole argument also gets the
     keys of its empty blocks; they can only meet those of another such document.
     """
-    found = []
+    found, need = [], np.full(len(sizes), np.iinfo(np.int64).max)
     own = np.floor(np.log(np.maximum(sizes, 1)) / math.log(_band(percent)) + 1e-9).astype(np.int64)
     for up in (0, 1):
         band = own + up
@@ -96,6 +99,7 @@ def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
             start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
             parity, place = np.bitwise_xor.reduceat(h, start), place[start]
             in_use = np.bincount(place // blocks, minlength=len(sizes))
+            need[member] = np.minimum(need[member], np.maximum(in_use[member] - differ, 1))
             few = np.flatnonzero(member & (in_use <= differ))
             if len(few):
                 every = (few[:, None] * blocks + np.arange(blocks)).ravel()
@@ -103,8 +107,8 @@ def sketch_keys(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
                 place, parity = np.concatenate((place, empty)), np.concatenate((parity, np.zeros(len(empty), np.uint64)))
             found.append((place // blocks, mix(parity + mix((place % blocks + (int(b) << 32)).astype(np.uint64)))))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), need
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), need
 
 
 def parity_bits(rows: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -148,7 +152,7 @@ def _sketches(width: int, percent: int):
                     start = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
                     whole[0, rows[start]] = np.bitwise_xor.reduceat(hashes, start)
                     whole[1, rows[start]] = np.add.reduceat(mix(hashes), start)
-                at, keys = sketch_keys(rows, hashes, sizes, percent)
+                at, keys, need = sketch_keys(rows, hashes, sizes, percent)
                 order = np.argsort(at, kind="stable")
                 yield pa.record_batch(
                     [
@@ -158,8 +162,9 @@ def _sketches(width: int, percent: int):
                         pa.array(whole[1].view(np.int64)),
                         lists(np.bincount(at, minlength=end - first), keys[order].view(np.int64)),
                         parity_bits(rows, hashes, sizes),
+                        pa.array(need),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "bits"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "bits", "need"],
                 )
 
     return sketch
@@ -278,7 +283,7 @@ def similar_documents(docs: DataFrame, work: Workspace, width: int = 5, percent:
 def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = work.parquet(
-        texts.mapInArrow(_sketches(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary"), "sketches"
+        texts.mapInArrow(_sketches(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bits binary, need long"), "sketches"
     )
     # Documents with one and the same set stand behind the first of them.
     sets = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("id"), F.col("set_a").alias("a"), F.col("set_b").alias("b"))
@@ -289,8 +294,13 @@ def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: in
     replaced = behind.join(several, "id", "left_anti")
     active = work.parquet(met.join(replaced, "id", "left_anti"), "met")
     sizes = work.parquet(sketches.select("doc_id", "n_shingles", "bits"), "sizes")
+    needs = work.parquet(sketches.groupBy(F.col("doc_id").alias("id")).agg(F.min("need").alias("need")), "needs")
     work.remove("sketches")
 
+    def hopeful(rows: DataFrame) -> DataFrame:
+        """Ids that have as many of the keys in ``rows`` as a link takes; a shared passage alone gives fewer."""
+        return rows.groupBy("id").agg(F.count("*").alias("keys")).join(needs, "id").where("keys >= need").select("id")
+
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose whole shingle sets are as similar as asked."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -306,11 +316,11 @@ def _similar_documents(docs: DataFrame, work: Workspace, width: int, percent: in
 
     links = behind.select(F.col("id").alias("a"), F.col("first").alias("b"))
     any_one, typical = F.xxhash64("id"), F.struct("lone", "id")
-    met = work.parquet(_unsettled(active, None, any_one), "blocks")
+    met = work.parquet(_unsettled(active.join(hopeful(active), "id", "left_semi").select("key", "id"), None, any_one), "blocks")
     links = links.union(linked(_centre_pairs(met), "links-blocks"))
     work.remove("met")
     known = components(links, work, "components-blocks")
-    open_ids = work.parquet(_unsettled(met.select("key", "id"), known, any_one).select("id").distinct(), "open")
+    open_ids = work.parquet(hopeful(_unsettled(met.select("key", "id"), known, any_one)), "open")
     work.remove("blocks")
     if not open_ids.isEmpty():
         rare = work.parquet(_rare_shingles(open_ids, texts, work, width, percent), "reaching")
