@@ -72,6 +72,21 @@ def test_harmonic_centrality(spark):
         assert r["harmonic"] == pytest.approx(sum(1 / d for d in far if d), rel=0.05)
 
 
+def test_distances_gather_no_table_on_the_driver(spark):
+    """Small tables as well: a sketch takes little room on disk until many pages lead to its page."""
+    plans = {}
+
+    class Watched(Workspace):
+        def parquet(self, df, name):
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            return super().parquet(df, name)
+
+    found = structure.harmonic_centrality(_triples(spark, [("<a>", "<b>"), ("<b>", "<c>")]), LINK, Watched(spark, "test"))
+    plans["found"] = found._jdf.queryExecution().executedPlan().toString()
+    assert {"balls-1", "found"} < set(plans)
+    assert not [name for name, plan in plans.items() if name.startswith(("balls", "found")) and "Broadcast" in plan]
+
+
 def test_hot_pages_are_joined_in_parts(spark):
     links = [(f"<{i}>", "<hub>") for i in range(50)] + [("<hub>", f"<{i}>") for i in range(60)] + [("<1>", "<2>")]
     graph = numbered_links(_triples(spark, links + links[:3]), LINK, Workspace(spark, "test"), part_links=7)
