@@ -9,6 +9,8 @@ A passage is a string of ``length`` bytes, 200 unless said otherwise.
    array: neighbours with a common prefix as long as a passage repeat it.
 3. Passages that may also lie in other shards are merged: each shard hands on one of
    each, and a binary search in the sorted passages of all shards finds the repeats.
+   They travel as the text they lie in, dealt by name, so passages side by side share
+   most of their bytes.  Only passages of a name that too many have are dealt one by one.
 """
 
 from __future__ import annotations
@@ -125,7 +127,8 @@ def _cutter(length: int):
     return cut
 
 
-FOUND = "id long, start long, stop long, name long, a long, b long, weight long"
+PASSAGE = ["id", "start", "weight", "a", "b"]
+FOUND = "id long, start long, stop long, name long, weight long, text binary"
 
 
 def _search(parts: list[dict], length: int) -> pa.RecordBatch:
@@ -157,30 +160,28 @@ def _search(parts: list[dict], length: int) -> pa.RecordBatch:
     docs = np.concatenate([p["docs"] for p in parts])
     seen = pd.DataFrame({"name": names, "id": owner, "docs": docs}).drop_duplicates(["name", "id"]).groupby("name").agg(here=("id", "size"), docs=("docs", "max"))
     known, away = seen.index.to_numpy(), (seen["here"] < seen["docs"]).to_numpy()
-    one = order[first]
+    one = np.minimum.reduceat(order, first)  # the first of each, so that neighbours stay together
     one, many = one[is_start[one]], (together > 1)[is_start[one]]
-    passages = np.zeros(len(data), np.int64)
-    for b, t in zip(begins, texts, strict=True):
-        own = passage_names(t, length)[0].view(np.int64)
-        passages[b : b + len(own)] = own
+    passages = np.append(passage_names(data, length)[0].view(np.int64), np.zeros(length - 1, np.int64))
     go_on = away[np.searchsorted(known, passages[one])]
-    one, many = one[go_on], many[go_on]
-    sums = prefix_sums(data)
-    half = length // 2
+    # What is open: 1 for a passage found once here, 2 for more.
+    open_ = np.zeros(len(data), np.int64)
+    open_[one[go_on]] = 1 + many[go_on]
+    new = np.append(True, (open_[1:] != open_[:-1]) | (passages[1:] != passages[:-1]))
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(data))
+    begin, end = begin[open_[begin] > 0], end[open_[begin] > 0]
     none = np.zeros(len(starts), np.int64)
     columns = [
-        (ids[part[starts]], np.where(many, -1, ids[part[one]])),
-        (starts + shift[starts], one + shift[one]),
-        (stops + shift[starts], one + shift[one] + 1),
-        (none, passages[one]),
-        (none, span_hashes(sums, one, one + half).view(np.int64)),
-        (none, span_hashes(sums, one + half, one + length).view(np.int64)),
-        (none, np.where(many, 2, 1)),
+        (ids[part[starts]], ids[part[begin]]),
+        (starts + shift[starts], begin + shift[begin]),
+        (stops + shift[starts], end + shift[begin]),
+        (none, passages[begin]),
+        (none, open_[begin]),
     ]
-    valid = pa.array(np.concatenate((np.ones(len(starts), bool), ~many)))
-    arrays = [pa.array(np.concatenate(c), pa.int64()) for c in columns]
-    arrays[0] = pa.array(np.concatenate(columns[0]), pa.int64(), mask=~np.asarray(valid))
-    return pa.record_batch(arrays, names=["id", "start", "stop", "name", "a", "b", "weight"])
+    text = [None] * len(starts) + [data[s : e + length - 1].tobytes() for s, e in zip(begin, end, strict=True)]
+    arrays = [*(pa.array(np.concatenate(c), pa.int64()) for c in columns), pa.array(text, pa.binary())]
+    return pa.record_batch(arrays, names=["id", "start", "stop", "name", "weight", "text"])
 
 
 def _searcher(length: int):
@@ -202,6 +203,27 @@ def _searcher(length: int):
     return search
 
 
+def _passages(runs: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Each passage of the texts in ``runs``, told by the hashes of its halves."""
+    start, size = runs["start"].to_numpy(), (runs["stop"] - runs["start"]).to_numpy()
+    row = np.repeat(np.arange(len(runs)), size)
+    step = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+    at = (np.cumsum(size + length - 1) - (size + length - 1))[row] + step
+    sums, half = prefix_sums(np.frombuffer(b"".join(runs["text"]), np.uint8)), length // 2
+    return pd.DataFrame(
+        {
+            "id": runs["id"].to_numpy()[row], "start": start[row] + step, "weight": runs["weight"].to_numpy()[row],
+            "a": span_hashes(sums, at, at + half).view(np.int64), "b": span_hashes(sums, at + half, at + length).view(np.int64),
+        }
+    )
+
+
+def _dealt(passages: pd.DataFrame, merges: int) -> pd.DataFrame:
+    """Passages packed by the merge that they go to, so that equal ones meet."""
+    to = passages["a"].to_numpy().view(np.uint64) % np.uint64(merges)
+    return pd.DataFrame([(int(merge), part.to_numpy(np.int64).tobytes()) for merge, part in passages.groupby(to)], columns=["merge", "passages"])
+
+
 def _merge(passages: pd.DataFrame) -> pd.DataFrame:
     """Passages of single documents that another shard has as well, as runs of starts."""
     passages = passages.sort_values("a", kind="stable")
@@ -211,7 +233,7 @@ def _merge(passages: pd.DataFrame) -> pd.DataFrame:
     shared = total[high] - total[low] > 1
     for i in np.flatnonzero(shared & ((b[low] != b) | (b[high - 1] != b) | (high - low > 2))):
         shared[i] = weight[low[i] : high[i]][b[low[i] : high[i]] == b[i]].sum() > 1
-    found = passages[shared & passages["id"].notna().to_numpy()].sort_values(["id", "start"])
+    found = passages[shared & (weight == 1)].sort_values(["id", "start"])
     ids, start = found["id"].to_numpy(np.int64), found["start"].to_numpy()
     new = np.ones(len(found), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1)
@@ -237,6 +259,32 @@ def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, pairs)], names=["id", "spans"])
 
 
+def _merged(open_: DataFrame, length: int) -> DataFrame:
+    """Where the open passages of all shards repeat each other, in merges of some ``MERGE_ROWS``."""
+    sizes = open_.groupBy("name").agg(F.sum(F.col("stop") - F.col("start")).alias("size"))
+    # A common line shorter than a passage names many different ones.  Few names can be so large.
+    is_large = F.col("size") > MERGE_ROWS // 8
+    total, total_large = sizes.agg(F.sum("size"), F.sum(F.when(is_large, F.col("size")))).first()
+    merges, merges_large = (max(1, -(-(size or 0) // MERGE_ROWS)) for size in (total, total_large))
+    large, spans = F.broadcast(sizes.where(is_large).select("name")), "id long, start long, stop long"
+
+    def merge_texts(runs: pd.DataFrame) -> pd.DataFrame:
+        # Equal passages have equal names.
+        return _merge(_passages(runs[runs.duplicated("name", keep=False)], length))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for runs in batches:
+            yield _dealt(_passages(runs, length), merges_large)
+
+    def merge_dealt(parts: pd.DataFrame) -> pd.DataFrame:
+        rows = np.frombuffer(b"".join(parts["passages"]), np.int64).reshape(-1, len(PASSAGE))
+        return _merge(pd.DataFrame(rows, columns=PASSAGE))
+
+    by_name = open_.join(large, "name", "left_anti").groupBy(F.pmod(F.xxhash64("name"), F.lit(merges)))
+    alone = open_.join(large, "name", "left_semi").mapInPandas(deal, "merge long, passages binary")
+    return by_name.applyInPandas(merge_texts, spans).union(alone.groupBy("merge").applyInPandas(merge_dealt, spans))
+
+
 def repeated_spans(docs: DataFrame, work: Workspace, length: int = 200) -> DataFrame:
     """Where each document repeats a passage of ``length`` bytes found anywhere else, itself included.
 
@@ -284,10 +332,7 @@ def _repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
         "found",
     )
     work.remove("parts")
-    open_ = found.where("weight > 0")
-    # By passage, not by name: a common line shorter than a passage names many different ones.
-    merges = max(1, -(-open_.count() // MERGE_ROWS))
-    merged = open_.groupBy(F.pmod(F.xxhash64("a", "b"), F.lit(merges))).applyInPandas(_merge, "id long, start long, stop long")
+    merged = _merged(found.where("weight > 0"), length)
     spans = found.where("weight = 0").select("id", "start", "stop").union(merged)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", (F.col("stop") + length - 1).alias("stop"))).alias("spans"))
     spans = work.parquet(spans.mapInArrow(_join_spans, "id long, spans array<struct<start: long, stop: long>>"), "spans")

@@ -45,40 +45,26 @@ def suffix_array(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         h *= 2
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, new: np.ndarray, cap: int, stretch: int = 256) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, new: np.ndarray, cap: int, stretch: int = 1 << 18) -> np.ndarray:
     """Bytes each sorted suffix shares with the one before it, counted up to ``cap``.
 
-    ``order`` and ``new`` come from ``suffix_array`` with a depth of ``cap`` or more.
-    Kasai's rule: going one position on in the text loses at most one common byte, so
-    counting goes on from there.  It needs suffixes in strict order, so after one that
-    the sort left tied with its neighbour, counting starts afresh.  Many stretches of
-    the text are walked at once.
+    ``order`` and ``new`` come from ``suffix_array`` with a depth of ``cap`` or more, so
+    suffixes that it left tied share them all.  The others are compared eight bytes at a
+    time, a ``stretch`` of neighbours at once, until they differ.
     """
-    n = len(data)
     words = np.concatenate((eight_bytes(data), np.zeros(cap + 16, np.uint64)))
-    before = np.empty(n, np.int64)
-    before[order[1:]] = order[:-1]
-    before[order[:1]] = n  # nothing sorts before the first suffix
-    tied = np.zeros(n, bool)
-    tied[order] = ~new
-    found = np.zeros(n, np.int64)
-    starts = np.arange(0, n, stretch)
-    common = np.zeros(len(starts), np.int64)
-    for step in range(stretch):
-        at = starts + step
-        if at[-1] >= n:
-            at = at[:-1]
-        common = np.where(common[: len(at)] >= cap, 0, np.maximum(common[: len(at)] - 1, 0))
-        common[tied[at]] = cap
-        other, going = before[at], np.flatnonzero(~tied[at])
-        while len(going):
-            differ = words[at[going] + common[going]] ^ words[other[going] + common[going]]
-            equal = np.where(differ == 0, 8, 0)
+    found = np.full(len(data), cap)
+    found[:1] = 0  # nothing sorts before the first suffix
+    for start in range(1, len(data), stretch):
+        going = start + np.flatnonzero(new[start : start + stretch])
+        for common in range(0, cap, 8):
+            differ = words[order[going] + common] ^ words[order[going - 1] + common]
             part = np.flatnonzero(differ)
+            equal = np.full(len(part), common)
             for k in range(1, 8):
-                equal[part] += differ[part] < np.uint64(1 << (64 - 8 * k))
-            common[going] += equal
-            going = going[(equal == 8) & (common[going] < cap)]
-        common[other == n] = 0
-        found[at] = np.minimum(common, cap)
-    return found[order]
+                equal += differ[part] < np.uint64(1 << (64 - 8 * k))
+            found[going[part]] = np.minimum(equal, cap)
+            going = going[differ == 0]
+            if not len(going):
+                break
+    return found
