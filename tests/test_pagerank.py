@@ -172,3 +172,18 @@ def test_fixed_point_ends_within_its_step_bound(spark):
     # log(2 * 9 pages / (0.25 * 0.9 * 0.15)) / log(1 / 0.85) is 38.7.
     run = RankRun("classic", "fixed_point", iterations=None, accuracy=0.9, max_iterations=100)
     assert rank_one(spark, triples, LINK, run).steps[0] <= 39
+
+
+def test_fixed_point_takes_fewer_steps_than_plain_ones_need(spark):
+    """Made-up links without a pattern: plain steps come 0.85 times closer each, which takes over 150 of them."""
+    rows = [(f"<{i}>", LINK, f"<{(i * i * k + 7 * k) % 211}>") for i in range(211) for k in (1, 2, 3, 5)]
+    result = rank_one(spark, _triples(spark, rows), LINK, RankRun("classic", "fixed_point", iterations=None, accuracy=1e-8))
+    _assert_close(_got(result), _classic(rows, steps=300)[0], rel=1e-8)
+    assert result.steps[0] < 100
+
+
+def test_fixed_point_of_a_graph_that_swings(spark):
+    """Made-up links between two sides only, where changes turn their sign at every step."""
+    rows = [(f"<a{i}>", LINK, "<hub>") for i in range(40)] + [("<hub>", LINK, f"<a{i}>") for i in range(40)]
+    result = rank_one(spark, _triples(spark, rows), LINK, RankRun("classic", "fixed_point", iterations=None, accuracy=1e-8))
+    _assert_close(_got(result), _classic(rows, steps=400)[0], rel=1e-8)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkrank.operators.spread import Rule, advance, blocks_of, first_state, packed_links, page_weights
+from linkrank.operators.spread import Rule, advance, blocks_of, dealt_to_blocks, first_state, packed_links, page_weights
 from linkrank.workspace import Workspace
 
 
@@ -24,3 +24,10 @@ def test_a_step_moves_blocks_and_not_pages(spark):
         expected[place[o]] += 0.85 * w
     found = {r["id"]: r["r"] for r in page_weights(after).collect()}
     np.testing.assert_allclose([found[i] for i in ids], expected)
+
+
+def test_blocks_do_not_multiply_with_partitions(spark):
+    pages = spark.range(5000, numPartitions=40).select((F.col("id") % 2).cast("int").alias("graph"), F.col("id").cast("string").alias("page"))
+    dealt = dealt_to_blocks(pages, pages).select("graph", F.monotonically_increasing_id().alias("id"), F.lit(1).alias("npairs"))
+    blocks = blocks_of(Workspace(spark, "test").parquet(dealt, "pages"))
+    assert len(blocks) == 8 and sum(b[3] for b in blocks) == 5000
