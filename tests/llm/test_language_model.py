@@ -29,6 +29,17 @@ def test_language_model_learns_from_every_training_document(spark, work):
     assert median(scores[: len(rare)]) > median(scores[len(rare) :]) + 1
 
 
+def test_long_texts_are_counted_in_parts():
+    sizes, seen = [300_000, 900_000, 5, 700_000, 2_500_000, 0, 1], []
+    ids = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), pa.array(np.arange(sum(sizes), dtype=np.int32) % 11))
+    places = lambda flat, lengths: seen.append(len(flat)) or flat
+    found = np.zeros(11, int)
+    for part in language_model._counts([pa.record_batch([ids], names=["ids"])], places):
+        found[part["at"].to_numpy()] += part["n"].to_numpy()
+    assert found.tolist() == np.bincount(np.arange(sum(sizes)) % 11).tolist()
+    assert max(seen) <= max(sizes) + language_model.COUNTED_IDS and len(seen) > 2
+
+
 def test_attention_reaches_over_thirty_ids_back():
     rng = np.random.default_rng(3)
     model = AttentionModel().fit([rng.integers(0, 50, 200) for _ in range(20)], 50, steps=20)
