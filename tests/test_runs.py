@@ -6,6 +6,8 @@ from dataclasses import replace
 import pytest
 from test_pagerank import LINK, ROWS, _classic, _normalized
 
+from linkrank.operators import pagerank
+from linkrank.operators.pagerank import RankRun
 from linkrank.plans import dumps, runs
 from linkrank.plans.runs import execute_runs, trace_runs
 from linkrank.sources.ntriples import read_ntriples
@@ -119,3 +121,28 @@ def test_a_malformed_line_fails_a_ranking_unless_skipped(spark, data_dir):
     with pytest.raises(Exception, match="malformed N-Triples line"):
         dumps.rank_dump(spark, str(data_dir / "sf0.001"), "encyclo", *settings)
     assert dumps.rank_dump(spark, str(data_dir / "sf0.001"), "encyclo", *settings, on_error="skip").top.count() > 0
+
+
+def test_runs_that_differ_only_in_their_stop_share_steps(spark, monkeypatch):
+    triples = spark.createDataFrame(ROWS, "s string, p string, o string")
+    settings = {
+        1: RankRun("classic", "fixed", iterations=3),
+        2: RankRun("classic", "fixed", iterations=7),
+        3: RankRun("classic", "tolerance", iterations=None, tolerance=0.01),
+        4: RankRun("classic", "fixed", iterations=3, scale_teleport=True),
+        5: RankRun("normalized", "fixed", iterations=3),
+    }
+    taken = []
+    advance = pagerank.advance
+    monkeypatch.setattr(pagerank, "advance", lambda state, links, rules: taken.append(set(rules)) or advance(state, links, rules))
+    result = pagerank.rank_runs(spark, [pagerank.RankJob(key, triples, LINK, run) for key, run in settings.items()], keep_trace=True)
+    assert max(map(len, taken)) == 3
+    ranks = {}
+    for row in result.ranks.collect():
+        ranks.setdefault(row["run"], {})[row["page"]] = row["rank"]
+    settled, steps = _classic(ROWS, tol=0.01)[:2]
+    expected = {1: _classic(ROWS, steps=3)[0], 2: _classic(ROWS, steps=7)[0], 3: settled, 4: _classic(ROWS, steps=3, scale=True)[0], 5: _normalized(ROWS, 3)}
+    assert ranks.keys() == expected.keys()
+    for key, want in expected.items():
+        assert ranks[key] == pytest.approx(want, rel=1e-9)
+    assert {key: len(trace) for key, trace in result.trace.items()} == result.steps
