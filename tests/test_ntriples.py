@@ -1,6 +1,7 @@
 """The N-Triples line grammar, writing and reading back, and the batch and streaming ingest."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.sources import dumps as D
 from linkrank.sources.ntriples import classify_lines, parse_ntriples, read_ntriples, write_ntriples
@@ -105,3 +106,18 @@ def test_stream_ingest_keeps_files_that_land_before_their_manifest_row(spark, sc
     start_stream_ingest(spark, landing, lambda: files, out, progress).awaitTermination()
     batch = D.ingest_triples(lines, files, on_error="skip").select("file_id", "line_no", "dataset", "s", "p", "o")
     assert sorted(tuple(r) for r in ingested_triples(spark, out).collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_lines_of_one_large_block_are_dealt_over_tasks(spark):
+    text = F.concat(F.lit("<a> <p> <b"), "id", F.lit("> ."))
+    lines = spark.range(4000).coalesce(1).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("line_no"), text.alias("value"))
+    files = spark.sql("SELECT 1L file_id, 'f' path, 'd' dataset, timestamp'2026-01-01' arrived_at")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        triples = D.ingest_triples(lines, files, deal=True)
+        held = [row["count"] for row in triples.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(held) == 4000 and max(held) < 2000
